@@ -42,7 +42,7 @@ def to_int(c: str | Column) -> Column:
 def parse_iso_date(c: str | Column, trim: bool = True) -> Column:
     """A yyyy-MM-dd cell as a date; anything else (a header, 'TBD', '') is NULL."""
     t = trim_unicode(c) if trim else col_of(c)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def leading_clock(c: str | Column) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import reports
+from touchline.plans import cleaning, reports
 from touchline.sources.tables import Warehouse, read_table
 
 # ------------------------------------------------------------------ reports
@@ -128,3 +128,55 @@ def top_scorers_per_season(spark: SparkSession, folder: str, n: int = reports.DE
     w = Warehouse(spark, folder)
     return reports.top_scorers_per_season(w.player_stats, w.players, w.teams, w.competitions,
                                           w.seasons, n)
+
+
+# ------------------------------------------------------------------ cleaning
+
+def _raw_fixtures(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "fixture_rows")
+
+
+def _raw_squads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "squad_rows")
+
+
+def silver_fixtures(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.silver_fixtures(_raw_fixtures(spark, folder))
+
+
+def silver_fixtures_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.silver_fixtures_legacy(_raw_fixtures(spark, folder))
+
+
+def silver_player_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.silver_player_stats(_raw_squads(spark, folder))
+
+
+def gold_fixtures(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.gold_fixtures(_raw_fixtures(spark, folder))
+
+
+def gold_player_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.gold_player_stats(_raw_squads(spark, folder))
+
+
+def clean_generic(spark: SparkSession, folder: str, table: str = "team_results") -> DataFrame:
+    return cleaning.clean_generic(read_table(spark, folder, table))
+
+
+def isolate_bad_files(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.isolate_bad_files(_raw_fixtures(spark, folder))
+
+
+def route_by_filename(spark: SparkSession, folder: str) -> DataFrame:
+    files = (_raw_fixtures(spark, folder).select("source_file")
+             .unionByName(_raw_squads(spark, folder).select("source_file")))
+    return cleaning.route_by_filename(files)
+
+
+def resolve_schema_variant(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.resolve_schema_variant(_raw_squads(spark, folder))
+
+
+def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.duplicate_report(_raw_fixtures(spark, folder), _raw_squads(spark, folder))
