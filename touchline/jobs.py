@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import cleaning, reports
+from touchline.plans import cleaning, reports, warehouse
 from touchline.sources.tables import Warehouse, read_table
 
 # ------------------------------------------------------------------ reports
@@ -180,3 +180,62 @@ def resolve_schema_variant(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.duplicate_report(_raw_fixtures(spark, folder), _raw_squads(spark, folder))
+
+
+# ------------------------------------------------------------------ warehouse load
+
+def _gold_fix(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.gold_fixtures_full(_raw_fixtures(spark, folder))
+
+
+def _gold_squad(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.gold_player_stats_full(_raw_squads(spark, folder))
+
+
+def load_competitions_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return warehouse.load_competitions_seasons(_gold_fix(spark, folder), w.competitions, w.seasons)
+
+
+def load_teams(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return warehouse.load_teams(_gold_fix(spark, folder), _gold_squad(spark, folder), w.teams,
+                                w.competitions, w.seasons)
+
+
+def load_players(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return warehouse.load_players(_gold_squad(spark, folder), w.players, w.teams, w.seasons)
+
+
+def resolve_player_ids(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return warehouse.resolve_player_ids(_gold_squad(spark, folder), w.players, w.teams, w.seasons)
+
+
+def load_player_stats(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return warehouse.load_player_stats(_gold_squad(spark, folder), w.players, w.player_stats,
+                                       w.teams, w.seasons)
+
+
+def load_matches(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return warehouse.load_matches(_gold_fix(spark, folder), w.fixtures, w.teams, w.competitions,
+                                  w.seasons)
+
+
+def load_results(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return warehouse.load_results(_gold_fix(spark, folder), w.fixtures, w.team_results, w.teams)
+
+
+def results_changed_since_load(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return warehouse.results_changed_since_load(_gold_fix(spark, folder), w.fixtures,
+                                                w.team_results, w.teams)
+
+
+def warehouse_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return warehouse.warehouse_invariants(w.fixtures, w.team_results)
