@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import cleaning, reports, warehouse
+from touchline.plans import cleaning, raw_reports, reports, warehouse
 from touchline.sources.tables import Warehouse, read_table
 
 # ------------------------------------------------------------------ reports
@@ -239,3 +239,23 @@ def results_changed_since_load(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_invariants(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     return warehouse.warehouse_invariants(w.fixtures, w.team_results)
+
+
+# ------------------------------------------------------------------ raw reports
+
+def league_table_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.league_table_from_raw(_gold_fix(spark, folder),
+                                             read_table(spark, folder, "competitions"))
+
+
+def player_leaderboard_from_raw(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return raw_reports.player_leaderboard_from_raw(_gold_squad(spark, folder), n)
+
+
+def team_player_goal_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.team_player_goal_reconciliation(
+        _gold_fix(spark, folder), _gold_squad(spark, folder), read_table(spark, folder, "competitions"))
+
+
+def mirrored_view_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.mirrored_view_conflicts(_gold_fix(spark, folder))
