@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import cleaning, raw_reports, reports, warehouse
+from touchline.plans import cleaning, pages, raw_reports, reports, warehouse
 from touchline.sources.tables import Warehouse, read_table
 
 # ------------------------------------------------------------------ reports
@@ -259,3 +259,31 @@ def team_player_goal_reconciliation(spark: SparkSession, folder: str) -> DataFra
 
 def mirrored_view_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return raw_reports.mirrored_view_conflicts(_gold_fix(spark, folder))
+
+
+# ------------------------------------------------------------------ stored pages
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "site_pages")
+
+
+def discover_team_links(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.discover_team_links(_pages(spark, folder))
+
+
+def extract_html_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.extract_html_tables(_pages(spark, folder))
+
+
+def extract_squad_stats_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.team_page_rows(_pages(spark, folder))[1]
+
+
+def extract_fixtures_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.team_page_rows(_pages(spark, folder))[2]
+
+
+def team_page_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    p = _pages(spark, folder)
+    links, stats, fixtures = pages.team_page_rows(p)
+    return pages.team_page_coverage(p, links, stats, fixtures)
