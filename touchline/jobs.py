@@ -9,10 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from touchline.plans import cleaning, pages, raw_reports, reports, warehouse
-from touchline.sources.tables import Warehouse, read_table
+from touchline.session import new_run_id, work_path
+from touchline.sources import sinks
+from touchline.sources.tables import FIXTURE_ROWS_SCHEMA, SQUAD_ROWS_SCHEMA, Warehouse, read_table
+
+
+def output_root(spark: SparkSession, folder: str, *parts: str) -> str:
+    """Where jobs over ``folder`` write: below the shared checkpoint folder, one
+    subfolder per input folder so two inputs never overwrite each other."""
+    tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, "out", tag, *parts)
 
 # ------------------------------------------------------------------ reports
 
@@ -287,3 +299,44 @@ def team_page_coverage(spark: SparkSession, folder: str) -> DataFrame:
     p = _pages(spark, folder)
     links, stats, fixtures = pages.team_page_rows(p)
     return pages.team_page_coverage(p, links, stats, fixtures)
+
+
+# ------------------------------------------------------------------ writing jobs
+
+def _bronze(spark: SparkSession, folder: str, table: str, kind: str, schema: T.StructType) -> DataFrame:
+    raw = read_table(spark, folder, table)
+    tier = cleaning.bronze(raw, kind)
+    path = output_root(spark, folder, "bronze", kind)
+    sinks.write_parquet(tier, path, partition_by=["season"])
+    sinks.write_parquet(cleaning.row_counts_per_file(raw), output_root(spark, folder, "bronze", f"{kind}_counts"))
+    full = T.StructType(schema.fields[:3] + [T.StructField("season", T.StringType()),
+                                             T.StructField("kind", T.StringType())] + schema.fields[3:])
+    return spark.read.schema(full).parquet(path).select(*tier.columns)
+
+
+def bronze_fixture_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every scraped fixtures line unchanged in the raw tier, partitioned by season."""
+    return _bronze(spark, folder, "fixture_rows", "fixtures", FIXTURE_ROWS_SCHEMA)
+
+
+def bronze_squad_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every scraped squad-stats line unchanged in the raw tier, partitioned by season."""
+    return _bronze(spark, folder, "squad_rows", "standard_stats", SQUAD_ROWS_SCHEMA)
+
+
+def export_league_table_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the league table as one UTF-8 CSV file with a header; returns it read back."""
+    table = league_table(spark, folder)
+    path = output_root(spark, folder, "exports", "league_table_csv")
+    sinks.export_csv(table, path)
+    return sinks.read_csv_export(spark, path, table.schema)
+
+
+def write_per_team_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write extracted stats and fixtures as one CSV per team slug and kind; returns
+    the rows written per (slug, kind)."""
+    _, stats, fixtures = pages.team_page_rows(_pages(spark, folder))
+    root = output_root(spark, folder, "team_files")
+    sinks.write_per_team_files(stats, "standard_stats", root)
+    sinks.write_per_team_files(fixtures, "scores_fixtures", root)
+    return pages.per_team_file_counts(stats, fixtures)

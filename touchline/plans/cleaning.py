@@ -409,7 +409,7 @@ SELECT * EXCLUDE (rn) FROM (
 GOLD_PLAYER_STATS_SQL = f"SELECT {', '.join(GOLD_SQUAD_COLUMNS)} FROM ({_GOLD_SQUAD_ROWS_SQL})"
 
 CLEAN_GENERIC_TEAM_RESULTS_SQL = """
-SELECT DISTINCT COALESCE(match_id, 0) AS match_id, COALESCE(team_id, 0) AS team_id,
+SELECT COALESCE(match_id, 0) AS match_id, COALESCE(team_id, 0) AS team_id,
        COALESCE(goals_for, 0) AS goals_for, COALESCE(goals_against, 0) AS goals_against, outcome
 FROM (SELECT DISTINCT * FROM team_results)
 """
