@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from touchline.plans import cleaning, pages, raw_reports, reports, warehouse
 from touchline.session import new_run_id, work_path
 from touchline.sources import sinks
+from touchline.streaming import ingest
 from touchline.sources.tables import FIXTURE_ROWS_SCHEMA, SQUAD_ROWS_SCHEMA, Warehouse, read_table
 
 
@@ -340,3 +341,24 @@ def write_per_team_files(spark: SparkSession, folder: str) -> DataFrame:
     sinks.write_per_team_files(stats, "standard_stats", root)
     sinks.write_per_team_files(fixtures, "scores_fixtures", root)
     return pages.per_team_file_counts(stats, fixtures)
+
+
+# ------------------------------------------------------------------ streams
+
+def stream_fixture_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored fixture lines through the incremental gold merge."""
+    root = output_root(spark, folder, "stream", "fixtures")
+    return ingest.stream_fixture_ingest(spark, folder, root, file_glob="fixture_rows.parquet")
+
+
+def stream_squad_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored squad lines through the incremental gold merge."""
+    root = output_root(spark, folder, "stream", "squads")
+    return ingest.stream_squad_ingest(spark, folder, root, file_glob="squad_rows.parquet")
+
+
+def stream_league_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored fixture lines and publish league standings after each batch."""
+    root = output_root(spark, folder, "stream", "league_table")
+    return ingest.stream_league_table(spark, folder, root, read_table(spark, folder, "competitions"),
+                                      file_glob="fixture_rows.parquet")
