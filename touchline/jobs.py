@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from touchline.plans import cleaning, pages, raw_reports, reports, warehouse
+from touchline.plans import cleaning, identity, pages, prediction, raw_reports, reports, warehouse
 from touchline.session import new_run_id, work_path
 from touchline.sources import sinks
 from touchline.streaming import ingest
@@ -362,3 +362,16 @@ def stream_league_table(spark: SparkSession, folder: str) -> DataFrame:
     root = output_root(spark, folder, "stream", "league_table")
     return ingest.stream_league_table(spark, folder, root, read_table(spark, folder, "competitions"),
                                       file_glob="fixture_rows.parquet")
+
+
+# ------------------------------------------------------------------ club identity
+
+def unify_team_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.unify_team_spellings(_raw_fixtures(spark, folder), _raw_squads(spark, folder))
+
+
+# ------------------------------------------------------------------ prediction
+
+def predict_match_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return prediction.predict_match_outcomes(_gold_fix(spark, folder),
+                                             read_table(spark, folder, "competitions"))
