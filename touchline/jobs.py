@@ -12,6 +12,7 @@ from collections.abc import Sequence
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.plans import cleaning, identity, pages, prediction, raw_reports, reports, warehouse
@@ -375,3 +376,60 @@ def unify_team_spellings(spark: SparkSession, folder: str) -> DataFrame:
 def predict_match_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return prediction.predict_match_outcomes(_gold_fix(spark, folder),
                                              read_table(spark, folder, "competitions"))
+
+
+# ------------------------------------------------------------------ whole load
+
+class _Snapshot:
+    """The seven relations of a written warehouse snapshot."""
+
+    def __init__(self, spark: SparkSession, paths: dict[str, str]):
+        self._spark, self._paths = spark, paths
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        from touchline.sources.tables import SCHEMAS
+        return self._spark.read.schema(SCHEMAS[name]).parquet(self._paths[name])
+
+
+def load_warehouse(spark: SparkSession, raw_fixtures: DataFrame, raw_squads: DataFrame, stored,
+                   root: str, version: str | None = None) -> dict[str, str]:
+    """Load raw scrapes into warehouse ``stored``: bad fixture files go to quarantine
+    whole, the rest is cleaned to gold and merged into all seven relations, which
+    are checked and written as snapshot ``version`` below ``root``. Returns the
+    snapshot folder of each relation. Fails, writing nothing further, when the
+    merged warehouse breaks an invariant."""
+    version = version or new_run_id()
+    sinks.write_parquet(cleaning.isolate_bad_files(raw_fixtures), f"{root}/quarantine/v={version}")
+    loadable = cleaning.loadable_fixture_lines(raw_fixtures)
+    gold_fix = cleaning.gold_fixtures_full(loadable)
+    gold_squad = cleaning.gold_player_stats_full(raw_squads)
+    merged = warehouse.merge_warehouse(gold_fix, gold_squad, stored)
+    paths = {}
+    for name, df in merged.items():
+        paths[name] = sinks.write_snapshot(df, f"{root}/{name}", version)
+    written = _Snapshot(spark, paths)
+    for name, keys in warehouse.WAREHOUSE_KEYS.items():
+        for k in keys:
+            sinks.assert_unique(getattr(written, name), k, name)
+    broken = warehouse.warehouse_invariants(written.fixtures, written.team_results).limit(5).collect()
+    if broken:
+        raise ValueError(f"loaded warehouse breaks invariants: {[tuple(r) for r in broken]}")
+    return paths
+
+
+def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the stored raw scrapes into the stored warehouse; returns the row count of
+    each written relation."""
+    root = output_root(spark, folder, "warehouse")
+    paths = load_warehouse(spark, _raw_fixtures(spark, folder), _raw_squads(spark, folder),
+                           Warehouse(spark, folder), root)
+    written = _Snapshot(spark, paths)
+    parts = [getattr(written, name).groupBy().count().select(
+        F.lit(name).alias("relation"), F.col("count").cast("long").alias("rows"),
+        F.lit(paths[name]).alias("path")) for name in paths]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
