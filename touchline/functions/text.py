@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end; Java's plain \s only knows ASCII spaces.
-_EDGE_SPACE = r"^[\p{IsWhite_Space}]+|[\p{IsWhite_Space}]+$"
+# The Unicode white space characters: tab to carriage return, space, U+0085,
+# no-break space, ogham space, U+2000-U+200A, line and paragraph separators,
+# narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 # A season path segment such as 2019-2020.
 SEASON_PATTERN = r"(\d{4}-\d{4})"
@@ -24,7 +28,7 @@ def col_of(c: str | Column) -> Column:
 
 def trim_unicode(c: str | Column) -> Column:
     """Strip Unicode white space at both ends (F.trim leaves tabs and no-break spaces)."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def trim_to_null(c: str | Column) -> Column:

@@ -19,7 +19,7 @@ from touchline.plans import cleaning, identity, pages, prediction, raw_reports,
 from touchline.session import new_run_id, work_path
 from touchline.sources import sinks
 from touchline.streaming import ingest
-from touchline.sources.tables import FIXTURE_ROWS_SCHEMA, SQUAD_ROWS_SCHEMA, Warehouse, read_table
+from touchline.sources.tables import FIXTURE_ROWS_SCHEMA, SQUAD_ROWS_SCHEMA, Warehouse, read_table, spread
 
 
 def output_root(spark: SparkSession, folder: str, *parts: str) -> str:
@@ -147,11 +147,11 @@ def top_scorers_per_season(spark: SparkSession, folder: str, n: int = reports.DE
 # ------------------------------------------------------------------ cleaning
 
 def _raw_fixtures(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "fixture_rows")
+    return spread(read_table(spark, folder, "fixture_rows"), ["source_file", "line_no"])
 
 
 def _raw_squads(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "squad_rows")
+    return spread(read_table(spark, folder, "squad_rows"), ["source_file", "line_no"])
 
 
 def silver_fixtures(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,7 +278,7 @@ def mirrored_view_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ stored pages
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "site_pages")
+    return spread(read_table(spark, folder, "site_pages"), ["page_id"])
 
 
 def discover_team_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,3 +140,15 @@ class Warehouse:
                     "fixtures", "team_results"):
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def spread(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` when its scan yields fewer partitions than the
+    cluster has cores, so CPU-heavy steps (regex cleaning, HTML tokenising) use every
+    core. A scan of many files already has enough partitions and is left alone: no
+    extra shuffle. Hashing on a row key (not a file name) spreads a hot file too."""
+    spark = df.sparkSession
+    n = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n, *keys)
