@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.plans import cleaning, identity, pages, prediction, raw_reports, reports, warehouse
+from touchline.plans import refresh as refresh_plans
 from touchline.session import new_run_id, work_path
 from touchline.sources import sinks
 from touchline.streaming import ingest
@@ -433,3 +434,52 @@ def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------------ end to end
+
+def refresh(spark: SparkSession, raw_fixtures: DataFrame, raw_squads: DataFrame, site_pages: DataFrame,
+            stored, root: str, version: str | None = None) -> DataFrame:
+    """Pages and raw scrapes → raw, cleaned and combined tiers → merged warehouse →
+    league table export, all below ``root``. Returns one row per written dataset
+    with its row count and folder."""
+    version = version or new_run_id()
+    _, stats, fixtures = pages.team_page_rows(site_pages)
+    fx_lines = raw_fixtures.unionByName(refresh_plans.page_fixture_lines(fixtures, site_pages))
+    sq_lines = raw_squads.unionByName(refresh_plans.page_squad_lines(stats, site_pages))
+    written: dict[str, str] = {}
+
+    def keep(name: str, df: DataFrame, partition_by=()) -> None:
+        path = f"{root}/{name}"
+        sinks.write_parquet(df, path, partition_by)
+        written[name] = path
+
+    keep("bronze/fixtures", cleaning.bronze(fx_lines, "fixtures"), ["season"])
+    keep("bronze/standard_stats", cleaning.bronze(sq_lines, "standard_stats"), ["season"])
+    fx_bronze = spark.read.parquet(written["bronze/fixtures"]).select(*FIXTURE_ROWS_SCHEMA.fieldNames())
+    sq_bronze = spark.read.parquet(written["bronze/standard_stats"]).select(*SQUAD_ROWS_SCHEMA.fieldNames())
+    keep("silver/fixtures", cleaning.silver_fixtures(cleaning.loadable_fixture_lines(fx_bronze))
+         .withColumn("season", cleaning.season_of_path("source_file")), ["season"])
+    keep("silver/standard_stats", cleaning.silver_player_stats(sq_bronze), ["season"])
+    keep("gold/fixtures", cleaning.gold_fixtures_full(cleaning.loadable_fixture_lines(fx_bronze)))
+    keep("gold/standard_stats", cleaning.gold_player_stats_full(sq_bronze))
+    paths = load_warehouse(spark, fx_bronze, sq_bronze, stored, f"{root}/warehouse", version)
+    written.update({f"warehouse/{k}": v for k, v in paths.items()})
+    snap = _Snapshot(spark, paths)
+    table = reports.league_table(snap.team_results, snap.teams)
+    written["exports/league_table_csv"] = sinks.export_csv(table, f"{root}/exports/league_table_csv")
+    parts = []
+    for name, path in written.items():
+        reader = spark.read.option("header", True).csv if name.startswith("exports/") else spark.read.parquet
+        parts.append(reader(path).groupBy().count().select(
+            F.lit(name).alias("dataset"), F.col("count").cast("long").alias("rows"), F.lit(path).alias("path")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole refresh over the stored pages, raw scrapes and warehouse of ``folder``."""
+    return refresh(spark, _raw_fixtures(spark, folder), _raw_squads(spark, folder), _pages(spark, folder),
+                   Warehouse(spark, folder), output_root(spark, folder, "refresh"))
