@@ -483,3 +483,17 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole refresh over the stored pages, raw scrapes and warehouse of ``folder``."""
     return refresh(spark, _raw_fixtures(spark, folder), _raw_squads(spark, folder), _pages(spark, folder),
                    Warehouse(spark, folder), output_root(spark, folder, "refresh"))
+
+
+def refresh_from_csv_tree(spark: SparkSession, csv_root: str, warehouse_folder: str,
+                          pages_folder: str | None = None) -> DataFrame:
+    """The whole refresh over scraped CSV files below ``csv_root`` (and, if given, the
+    stored pages of ``pages_folder``) into the warehouse stored in ``warehouse_folder``."""
+    from touchline.sources import csv_tree
+    from touchline.sources.tables import SITE_PAGES_SCHEMA
+    fx = csv_tree.read_fixture_csv_tree(spark, csv_root)
+    sq = csv_tree.read_squad_csv_tree(spark, csv_root)
+    site = (_pages(spark, pages_folder) if pages_folder
+            else spark.createDataFrame([], SITE_PAGES_SCHEMA))
+    return refresh(spark, fx, sq, site, Warehouse(spark, warehouse_folder),
+                   output_root(spark, csv_root, "refresh"))
