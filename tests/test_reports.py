@@ -25,6 +25,8 @@ REPORTS = {
     "top_scorer_per_team": reports.TOP_SCORER_PER_TEAM_SQL,
     "top_scorers_per_team_ties": reports.TOP_SCORERS_PER_TEAM_TIES_SQL,
     "top_scorers_per_season": reports.TOP_SCORERS_PER_SEASON_SQL,
+    "home_away_table": reports.HOME_AWAY_TABLE_SQL,
+    "head_to_head": reports.HEAD_TO_HEAD_SQL,
 }
 
 

@@ -497,3 +497,15 @@ def refresh_from_csv_tree(spark: SparkSession, csv_root: str, warehouse_folder:
             else spark.createDataFrame([], SITE_PAGES_SCHEMA))
     return refresh(spark, fx, sq, site, Warehouse(spark, warehouse_folder),
                    output_root(spark, csv_root, "refresh"))
+
+
+# ------------------------------------------------------------------ added reports
+
+def home_away_table(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return reports.home_away_table(w.team_results, w.fixtures, w.teams, w.seasons)
+
+
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return reports.head_to_head(w.team_results, w.fixtures, w.teams)

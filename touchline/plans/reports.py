@@ -302,6 +302,43 @@ def top_scorers_per_season(player_stats: DataFrame, players: DataFrame, teams: D
             .orderBy("competition", "season", "rank"))
 
 
+# ------------------------------------------------------------- added reports
+
+def home_away_table(team_results: DataFrame, fixtures: DataFrame, teams: DataFrame,
+                    seasons: DataFrame) -> DataFrame:
+    """Standings per season, team name and side: 'home', 'away', or 'neutral' for
+    matches at a neutral venue."""
+    f = (fixtures.select("match_id", "home_team_id", "venue", "season_id")
+         .join(seasons.select("season_id", "season"), "season_id"))
+    r = team_results.join(f, "match_id").withColumn(
+        "side", F.when(F.col("venue") == "Neutral", "neutral")
+        .when(F.col("team_id") == F.col("home_team_id"), "home").otherwise("away"))
+    table = standings(results_with_team(r, teams), ["season", "team", "side"])
+    return table.orderBy("season", "team", "side")
+
+
+def head_to_head(team_results: DataFrame, fixtures: DataFrame, teams: DataFrame) -> DataFrame:
+    """All-time record of every pair of team names that met, seen from the name that
+    sorts first (team_a): matches, wins of each, draws and goals of each."""
+    names = teams.select("team_id", "team")
+    f = fixtures.select("match_id", "home_team_id", "away_team_id")
+    r = (team_results.join(f, "match_id")
+         .withColumn("opponent_id", F.when(F.col("team_id") == F.col("home_team_id"), F.col("away_team_id"))
+                     .otherwise(F.col("home_team_id")))
+         .join(names, "team_id")
+         .join(names.withColumnsRenamed({"team_id": "opponent_id", "team": "opponent"}), "opponent_id")
+         .where(F.col("team") < F.col("opponent")))
+    o = F.col("outcome")
+    return (r.groupBy(F.col("team").alias("team_a"), F.col("opponent").alias("team_b")).agg(
+        F.count_distinct("match_id").cast("long").alias("matches"),
+        F.count_if(o == WIN).cast("long").alias("team_a_wins"),
+        F.count_if(o == DRAW).cast("long").alias("draws"),
+        F.count_if(o == LOSS).cast("long").alias("team_b_wins"),
+        F.sum(F.coalesce("goals_for", F.lit(0))).cast("long").alias("team_a_goals"),
+        F.sum(F.coalesce("goals_against", F.lit(0))).cast("long").alias("team_b_goals"))
+        .orderBy("team_a", "team_b"))
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 _STANDINGS_SELECT = """
@@ -445,3 +482,31 @@ SELECT competition, season, rank::INTEGER AS rank, player, team, goals FROM (
   GROUP BY c.competition, se.season, p.player, t.team)
 WHERE rank <= 10
 """
+
+HOME_AWAY_TABLE_SQL = f"""
+SELECT se.season, t.team,
+       CASE WHEN f.venue = 'Neutral' THEN 'neutral' WHEN r.team_id = f.home_team_id THEN 'home'
+            ELSE 'away' END AS side,
+       {_STANDINGS_SELECT}
+FROM team_results r
+JOIN fixtures f ON r.match_id = f.match_id
+JOIN seasons se ON f.season_id = se.season_id
+JOIN teams t ON r.team_id = t.team_id
+GROUP BY ALL
+"""
+
+HEAD_TO_HEAD_SQL = """
+SELECT t.team AS team_a, o.team AS team_b,
+       COUNT(DISTINCT r.match_id)::BIGINT AS matches,
+       COUNT(*) FILTER (WHERE r.outcome = 'Victoire')::BIGINT AS team_a_wins,
+       COUNT(*) FILTER (WHERE r.outcome = 'Nul')::BIGINT AS draws,
+       COUNT(*) FILTER (WHERE r.outcome = 'Défaite')::BIGINT AS team_b_wins,
+       SUM(COALESCE(r.goals_for, 0))::BIGINT AS team_a_goals,
+       SUM(COALESCE(r.goals_against, 0))::BIGINT AS team_b_goals
+FROM team_results r
+JOIN fixtures f ON r.match_id = f.match_id
+JOIN teams t ON r.team_id = t.team_id
+JOIN teams o ON o.team_id = CASE WHEN r.team_id = f.home_team_id THEN f.away_team_id ELSE f.home_team_id END
+WHERE t.team < o.team
+GROUP BY t.team, o.team
+"""
