@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps (scrape times are stored
 # without zone), adaptive execution for runtime re-planning of joins and skew,
-# and Arrow for the few Python steps (HTML tokenising).
+# Arrow for the few Python steps (HTML tokenising), and the RocksDB state store
+# so streaming state is kept on disk and in the checkpoint, not in executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +23,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
