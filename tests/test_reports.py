@@ -27,6 +27,7 @@ REPORTS = {
     "top_scorers_per_season": reports.TOP_SCORERS_PER_SEASON_SQL,
     "home_away_table": reports.HOME_AWAY_TABLE_SQL,
     "head_to_head": reports.HEAD_TO_HEAD_SQL,
+    "discipline_per_season": reports.DISCIPLINE_PER_SEASON_SQL,
 }
 
 

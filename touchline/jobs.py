@@ -509,3 +509,8 @@ def home_away_table(spark: SparkSession, folder: str) -> DataFrame:
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     return reports.head_to_head(w.team_results, w.fixtures, w.teams)
+
+
+def discipline_per_season(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return reports.discipline_per_season(w.player_stats, w.players, w.teams, w.team_results, w.seasons)

@@ -339,6 +339,35 @@ def head_to_head(team_results: DataFrame, fixtures: DataFrame, teams: DataFrame)
         .orderBy("team_a", "team_b"))
 
 
+def discipline_per_season(player_stats: DataFrame, players: DataFrame, teams: DataFrame,
+                          team_results: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Cards per season and team name from the players' season totals: player rows,
+    yellows, reds, the card score (a red counts three), the distinct matches the
+    team has a stored result for, and cards (yellow or red) per such match, NULL
+    when it has none."""
+    t = teams.select("team_id", "team", "season_id").join(seasons.select("season_id", "season"), "season_id")
+    cards = (player_stats.select("player_id", "yellow_cards", "red_cards")
+             .join(players.select("player_id", "team_id"), "player_id")
+             .join(t, "team_id")
+             .groupBy("season", "team").agg(
+                 F.count(F.lit(1)).cast("long").alias("players"),
+                 F.sum(F.coalesce(F.col("yellow_cards"), F.lit(0))).cast("long").alias("yellows"),
+                 F.sum(F.coalesce(F.col("red_cards"), F.lit(0))).cast("long").alias("reds")))
+    # Distinct matches in two steps, so both aggregations combine on the map side.
+    games = (team_results.select("team_id", "match_id").join(t, "team_id")
+             .select("season", "team", "match_id").distinct()
+             .groupBy("season", "team").agg(F.count(F.lit(1)).cast("long").alias("matches")))
+    out = cards.join(games, ["season", "team"], "left").withColumn(
+        "matches", F.coalesce(F.col("matches"), F.lit(0).cast("long")))
+    return (out.select(
+        "season", "team", "players", "yellows", "reds",
+        (F.col("yellows") + 3 * F.col("reds")).cast("long").alias("card_score"),
+        "matches",
+        F.when(F.col("matches") > 0,
+               (F.col("yellows") + F.col("reds")).cast("double") / F.col("matches")).alias("cards_per_match"))
+        .orderBy("season", F.desc("card_score"), "team"))
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 _STANDINGS_SELECT = """
@@ -510,3 +539,27 @@ JOIN teams o ON o.team_id = CASE WHEN r.team_id = f.home_team_id THEN f.away_tea
 WHERE t.team < o.team
 GROUP BY t.team, o.team
 """
+
+DISCIPLINE_PER_SEASON_SQL = """
+WITH cards AS (
+    SELECT se.season, t.team, COUNT(*)::BIGINT AS players,
+           SUM(COALESCE(s.yellow_cards, 0))::BIGINT AS yellows,
+           SUM(COALESCE(s.red_cards, 0))::BIGINT AS reds
+    FROM player_stats s
+    JOIN players p ON s.player_id = p.player_id
+    JOIN teams t ON p.team_id = t.team_id
+    JOIN seasons se ON t.season_id = se.season_id
+    GROUP BY se.season, t.team),
+games AS (
+    SELECT se.season, t.team, COUNT(DISTINCT r.match_id)::BIGINT AS matches
+    FROM team_results r
+    JOIN teams t ON r.team_id = t.team_id
+    JOIN seasons se ON t.season_id = se.season_id
+    GROUP BY se.season, t.team)
+SELECT c.season, c.team, c.players, c.yellows, c.reds,
+       (c.yellows + 3 * c.reds)::BIGINT AS card_score,
+       COALESCE(g.matches, 0)::BIGINT AS matches,
+       CASE WHEN COALESCE(g.matches, 0) > 0 THEN (c.yellows + c.reds)::DOUBLE / g.matches END
+           AS cards_per_match
+FROM cards c LEFT JOIN games g ON c.season = g.season AND c.team = g.team
+"""
