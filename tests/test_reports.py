@@ -28,6 +28,7 @@ REPORTS = {
     "home_away_table": reports.HOME_AWAY_TABLE_SQL,
     "head_to_head": reports.HEAD_TO_HEAD_SQL,
     "discipline_per_season": reports.DISCIPLINE_PER_SEASON_SQL,
+    "form_table": reports.FORM_TABLE_SQL,
 }
 
 
@@ -134,3 +135,18 @@ def test_reports_on_invented_rows(spark):
     assert (disc.player, disc.discipline_score) == ("Ann", 4)
     nat = reports.top_scorers(stats, players, teams, 10, nationalities=["xx"]).collect()
     assert [r.player for r in nat] == ["Ann"]
+
+
+def test_form_table_before_a_date(spark, folder):
+    con = duck_for(folder)
+    cut = con.execute("SELECT MAX(match_date) - INTERVAL 60 DAY FROM fixtures").fetchone()[0]
+    sql = reports.FORM_TABLE_SQL.replace(
+        "JOIN seasons se ON f.season_id = se.season_id\n",
+        f"JOIN seasons se ON f.season_id = se.season_id AND f.match_date < DATE '{cut:%Y-%m-%d}'\n", 1)
+    assert sql != reports.FORM_TABLE_SQL
+    assert_same(jobs.form_table(spark, folder, as_of=f"{cut:%Y-%m-%d}"), con, sql)
+
+
+def test_form_table_laws(spark, folder):
+    t = jobs.form_table(spark, folder)
+    assert t.where((F.col("matches") > 5) | (F.length("form") != F.col("matches"))).count() == 0

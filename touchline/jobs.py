@@ -514,3 +514,8 @@ def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
 def discipline_per_season(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     return reports.discipline_per_season(w.player_stats, w.players, w.teams, w.team_results, w.seasons)
+
+
+def form_table(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return reports.form_table(w.team_results, w.fixtures, w.teams, w.competitions, w.seasons, as_of)

@@ -25,6 +25,9 @@ from touchline.operators.ranking import competition_rank, top_n, top_n_per_group
 
 DEFAULT_TOP_N = 10
 
+# League matches a team's form covers, counting back from its latest one.
+FORM_MATCHES = 5
+
 STANDINGS_COLUMNS = ["team", "points", "goals_for", "goals_against", "goal_diff",
                      "matches_played", "wins", "draws", "losses"]
 
@@ -368,6 +371,40 @@ def discipline_per_season(player_stats: DataFrame, players: DataFrame, teams: Da
         .orderBy("season", F.desc("card_score"), "team"))
 
 
+def form_table(team_results: DataFrame, fixtures: DataFrame, teams: DataFrame,
+               competitions: DataFrame, seasons: DataFrame, as_of: str | None = None,
+               last: int = FORM_MATCHES) -> DataFrame:
+    """Each team name's form in every league and season: its ``last`` league
+    matches (latest first by date, then match id), before ``as_of`` when given,
+    with points, goals, goal difference and the results as a W/D/L string, oldest
+    first. A match stored twice for a team counts once."""
+    leagues = competitions.where(F.col("kind") == "league").select("competition_id", "competition")
+    f = (fixtures.select("match_id", "match_date", "competition_id", "season_id")
+         .join(leagues, "competition_id")
+         .join(seasons.select("season_id", "season"), "season_id"))
+    if as_of is not None:
+        f = f.where(F.col("match_date") < F.lit(as_of).cast("date"))
+    group = ["competition", "season", "team"]
+    per_match = (results_with_team(team_results, teams).join(f.drop("competition_id", "season_id"), "match_id")
+                 .groupBy(*group, "match_id", "match_date").agg(
+                     F.max("outcome").alias("outcome"),
+                     F.max(F.coalesce(F.col("goals_for"), F.lit(0))).alias("gf"),
+                     F.max(F.coalesce(F.col("goals_against"), F.lit(0))).alias("ga")))
+    recent = top_n_per_group(per_match, last, group, [F.desc("match_date"), F.desc("match_id")], None)
+    o = F.col("outcome")
+    letter = F.when(o == WIN, "W").when(o == DRAW, "D").otherwise("L")
+    out = recent.groupBy(*group).agg(
+        F.count(F.lit(1)).cast("long").alias("matches"),
+        F.sum(F.when(o == WIN, POINTS_WIN).when(o == DRAW, POINTS_DRAW).otherwise(0)).cast("long").alias("points"),
+        F.sum("gf").cast("long").alias("goals_for"),
+        F.sum("ga").cast("long").alias("goals_against"),
+        F.array_sort(F.collect_list(F.struct("match_date", "match_id", letter.alias("r")))).alias("_seq"))
+    return (out.select(*group, "matches", "points", "goals_for", "goals_against",
+                       (F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
+                       F.array_join(F.transform("_seq", lambda x: x["r"]), "").alias("form"))
+            .orderBy("competition", "season", F.desc("points"), F.desc("goal_diff"), "team"))
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 _STANDINGS_SELECT = """
@@ -563,3 +600,30 @@ SELECT c.season, c.team, c.players, c.yellows, c.reds,
            AS cards_per_match
 FROM cards c LEFT JOIN games g ON c.season = g.season AND c.team = g.team
 """
+
+FORM_TABLE_SQL = """
+WITH m AS (
+    SELECT c.competition, se.season, t.team, r.match_id, f.match_date,
+           MAX(r.outcome) AS outcome,
+           MAX(COALESCE(r.goals_for, 0)) AS gf,
+           MAX(COALESCE(r.goals_against, 0)) AS ga
+    FROM team_results r
+    JOIN teams t ON r.team_id = t.team_id
+    JOIN fixtures f ON r.match_id = f.match_id
+    JOIN competitions c ON f.competition_id = c.competition_id AND c.kind = 'league'
+    JOIN seasons se ON f.season_id = se.season_id
+    GROUP BY c.competition, se.season, t.team, r.match_id, f.match_date),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY competition, season, team
+                                 ORDER BY match_date DESC, match_id DESC) AS rn
+    FROM m)
+SELECT competition, season, team, COUNT(*)::BIGINT AS matches,
+       SUM(CASE outcome WHEN 'Victoire' THEN 3 WHEN 'Nul' THEN 1 ELSE 0 END)::BIGINT AS points,
+       SUM(gf)::BIGINT AS goals_for, SUM(ga)::BIGINT AS goals_against,
+       (SUM(gf) - SUM(ga))::BIGINT AS goal_diff,
+       string_agg(CASE outcome WHEN 'Victoire' THEN 'W' WHEN 'Nul' THEN 'D' ELSE 'L' END, ''
+                  ORDER BY match_date, match_id) AS form
+FROM ranked
+WHERE rn <= 5
+GROUP BY competition, season, team
+"""
