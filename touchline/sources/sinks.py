@@ -61,7 +61,9 @@ def write_per_team_files(rows: DataFrame, kind: str, root: str,
     """One CSV file with header per team slug for one kind, rows in page order.
 
     Rows are hash-partitioned by slug so each slug's rows sit in exactly one task,
-    which writes them, sorted, to ``<root>/<kind>/slug=<slug>/``."""
+    which writes them, sorted, to ``<root>/<kind>/slug=<slug>/``. One file per team
+    is the point of this output; a slug's rows come from that team's stored pages,
+    so one task holds at most a few pages' tables, never a share of the data."""
     with_slug = rows.withColumn("slug", slugify("team_name"))
     (with_slug.repartition("slug").sortWithinPartitions("slug", *order)
      .write.mode("overwrite").partitionBy("slug")
