@@ -102,7 +102,6 @@ def test_files_missing_required_columns(spark, tmp_path):
 
 
 def test_refresh_from_csv_tree(spark, tmp_path, data_root):
-    from pyspark.sql import functions as F
     from touchline import jobs
     root = str(tmp_path / "raw")
     url = "https://stats.example.test/en/squads/0000abcd/2019-2020/Aston-Villa-Stats"
