@@ -120,3 +120,18 @@ def test_every_table_is_extracted(spark):
     per_page = {r.page_id: r["count"] for r in rows.groupBy("page_id").count().collect()}
     assert per_page == {1: 20, 2: 4, 3: 4, 4: 4, 6: 1}
     assert rows.where((F.col("page_id") == 1) & (F.col("table_idx") == 1)).count() == 11
+
+
+def test_single_parse_equals_separate_parses(spark, folder):
+    """Links, stats rows and fixture rows from one checkpointed parse equal those
+    from tokenising anchors and tables separately."""
+    from conftest import normalise
+    from touchline.sources.tables import read_table
+    stored = read_table(spark, folder, "site_pages")
+    links, stats, fixtures = pages.team_page_rows(stored, ORIGIN)
+    exp_links = pages.discover_team_links(stored, ORIGIN)
+    tp = pages.team_pages(stored, exp_links).join(stored.select("page_id", "html"), "page_id")
+    named = pages.named_table_rows(tp, carry=("team_name", "team_url"))
+    assert normalise(links.collect()) == normalise(exp_links.collect())
+    assert normalise(stats.collect()) == normalise(pages.squad_stats_from_pages(named).collect())
+    assert normalise(fixtures.collect()) == normalise(pages.fixtures_from_pages(named).collect())
