@@ -395,17 +395,26 @@ class _Snapshot:
 
 
 def load_warehouse(spark: SparkSession, raw_fixtures: DataFrame, raw_squads: DataFrame, stored,
-                   root: str, version: str | None = None) -> dict[str, str]:
+                   root: str, version: str | None = None,
+                   gold: tuple[DataFrame, DataFrame] | None = None) -> dict[str, str]:
     """Load raw scrapes into warehouse ``stored``: bad fixture files go to quarantine
     whole, the rest is cleaned to gold and merged into all seven relations, which
     are checked and written as snapshot ``version`` below ``root``. Returns the
     snapshot folder of each relation. Fails, writing nothing further, when the
-    merged warehouse breaks an invariant."""
+    merged warehouse breaks an invariant.
+
+    The combined tiers feed all seven relations, so they are written once (below
+    ``root``) and read back, instead of cleaning the raw lines once per relation.
+    ``gold`` passes already written (fixtures, squad) tiers of the same lines."""
     version = version or new_run_id()
     sinks.write_parquet(cleaning.isolate_bad_files(raw_fixtures), f"{root}/quarantine/v={version}")
-    loadable = cleaning.loadable_fixture_lines(raw_fixtures)
-    gold_fix = cleaning.gold_fixtures_full(loadable)
-    gold_squad = cleaning.gold_player_stats_full(raw_squads)
+    if gold is None:
+        fix_path, squad_path = f"{root}/gold/fixtures/v={version}", f"{root}/gold/standard_stats/v={version}"
+        sinks.write_parquet(cleaning.gold_fixtures_full(cleaning.loadable_fixture_lines(raw_fixtures)),
+                            fix_path)
+        sinks.write_parquet(cleaning.gold_player_stats_full(raw_squads), squad_path)
+        gold = (spark.read.parquet(fix_path), spark.read.parquet(squad_path))
+    gold_fix, gold_squad = gold
     merged = warehouse.merge_warehouse(gold_fix, gold_squad, stored)
     paths = {}
     for name, df in merged.items():
@@ -463,7 +472,8 @@ def refresh(spark: SparkSession, raw_fixtures: DataFrame, raw_squads: DataFrame,
     keep("silver/standard_stats", cleaning.silver_player_stats(sq_bronze), ["season"])
     keep("gold/fixtures", cleaning.gold_fixtures_full(cleaning.loadable_fixture_lines(fx_bronze)))
     keep("gold/standard_stats", cleaning.gold_player_stats_full(sq_bronze))
-    paths = load_warehouse(spark, fx_bronze, sq_bronze, stored, f"{root}/warehouse", version)
+    gold = (spark.read.parquet(written["gold/fixtures"]), spark.read.parquet(written["gold/standard_stats"]))
+    paths = load_warehouse(spark, fx_bronze, sq_bronze, stored, f"{root}/warehouse", version, gold)
     written.update({f"warehouse/{k}": v for k, v in paths.items()})
     snap = _Snapshot(spark, paths)
     table = reports.league_table(snap.team_results, snap.teams)
