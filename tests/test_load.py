@@ -113,3 +113,20 @@ def test_existing_rows_never_change(spark, folder):
     joined = merged.join(stored, ["player", "team", "season"])
     same = joined.where(F.col("p1").eqNullSafe(F.col("position")) & F.col("n1").eqNullSafe(F.col("nationality")))
     assert same.select("player", "team", "season").distinct().count() == merged.count()
+
+
+def test_load_matches_equals_anti_join(spark, folder):
+    """The single keyed dedup equals stored fixtures (lowest id per key) plus the
+    batch matches an anti-join finds missing."""
+    from conftest import normalise
+    from touchline.operators.dedup import keep_first
+    from touchline.plans.matches import MATCH_KEY
+    w = Warehouse(spark, folder)
+    gold = cleaning.gold_fixtures_full(jobs._raw_fixtures(spark, folder))
+    cols = [*MATCH_KEY, "competition", "season", "kickoff", "round", "venue"]
+    stored = keep_first(warehouse.fixtures_named(w.fixtures, w.teams, w.competitions, w.seasons),
+                        MATCH_KEY, [F.asc("match_id")]).select(*cols, F.lit(False).alias("is_new"))
+    new = (batch_matches(gold).select(*cols).join(stored.select(*MATCH_KEY), MATCH_KEY, "left_anti")
+           .withColumn("is_new", F.lit(True)))
+    got = warehouse.load_matches(gold, w.fixtures, w.teams, w.competitions, w.seasons)
+    assert normalise(got.collect()) == normalise(stored.unionByName(new).collect())
