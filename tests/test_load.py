@@ -130,3 +130,19 @@ def test_load_matches_equals_anti_join(spark, folder):
            .withColumn("is_new", F.lit(True)))
     got = warehouse.load_matches(gold, w.fixtures, w.teams, w.competitions, w.seasons)
     assert normalise(got.collect()) == normalise(stored.unionByName(new).collect())
+
+
+def test_load_players_equals_anti_join(spark, folder):
+    """The single keyed dedup equals stored players (lowest id per identity) plus
+    the batch identities an anti-join finds missing."""
+    from conftest import normalise
+    from touchline.operators.dedup import keep_first
+    w = Warehouse(spark, folder)
+    gold = cleaning.gold_player_stats_full(jobs._raw_squads(spark, folder))
+    key = ["player", "team", "season"]
+    old = keep_first(warehouse.players_named(w.players, w.teams, w.seasons), key, [F.asc("player_id")]).select(
+        *key, "position", "nationality", F.lit(False).alias("is_new"))
+    new = (gold.select(*key, F.col("pos").alias("position"), F.col("nation").alias("nationality"))
+           .join(old.select(*key), key, "left_anti").withColumn("is_new", F.lit(True)))
+    got = warehouse.load_players(gold, w.players, w.teams, w.seasons)
+    assert normalise(got.collect()) == normalise(old.unionByName(new).collect())
