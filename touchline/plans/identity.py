@@ -41,8 +41,8 @@ def unify_team_spellings(raw_fixtures: DataFrame, raw_squads: DataFrame) -> Data
              .unionByName(edges.select(F.col("dst").alias("node"))))
     comp = connected_components(nodes, edges)
     per_comp = comp.groupBy("component").agg(
-        F.min(F.when(F.col("node").startswith(_CLUB), F.substring("node", 3, 1 << 20))).alias("club_id"),
+        F.min(F.when(F.col("node").startswith(_CLUB), F.expr("substring(node, 3)"))).alias("club_id"),
         F.count_if(F.col("node").startswith(_SPELLING)).cast("long").alias("spellings"))
     return (comp.where(F.col("node").startswith(_SPELLING))
             .join(per_comp, "component")
-            .select(F.substring("node", 3, 1 << 20).alias("spelling"), "club_id", "spellings"))
+            .select(F.expr("substring(node, 3)").alias("spelling"), "club_id", "spellings"))
