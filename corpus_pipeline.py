@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import mixing, packing, quality, secrets, simhash
-from touchline.llm.queries import tokenizer_path
+from touchline.llm.queries import SPECIAL, tokenizer_path
 from touchline.llm.staging import staged
 from touchline.sources.tables import read_table
 
@@ -51,7 +51,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of the documents in training sequences."""
-    return packing.pack_documents(docs, tokenizer_path())
+    return packing.pack_documents(docs, tokenizer_path(), special=SPECIAL)
 
 
 STAGES = [

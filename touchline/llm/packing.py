@@ -17,8 +17,10 @@ number of unfinished documents, and gives the same result when it is run again.
 
 from __future__ import annotations
 
+import base64
 import re
 import zlib
+from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
@@ -27,10 +29,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# White space as the tokenizer's split pattern sees it.
+# White space, and some letters and marks, as the vocabulary's split pattern sees them.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+_MARKS = ".,!?;:*#$%&"
+# A word up to white space or a mark; or anything else up to white space.
+_SEGMENT = re.compile(f" ?[{_LETTERS}]++(?=[ \\n{_MARKS}])|[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _BREAK = re.compile(f"(?<=[^{_WHITE}])(?=[{_WHITE}])")
-_SEGMENT = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+# How the byte-level vocabulary splits a text before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ID_BYTES = 4
 
 PIECE_SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -40,21 +47,22 @@ PIECE_SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, d
 class SegmentTokens(dict):
     """Token ids of text segments as little-endian unsigned 32-bit bytes.
 
-    A byte-level vocabulary never merges across the start of white space that follows a word,
-    so a text's ids are those of its segments, each white space with the word after it, in
-    a row. Segments recur, so most are looked up; the table is emptied when it is full.
+    A byte-level vocabulary never merges over the start of white space after a word, nor over a mark
+    after a letter, so a text's ids are those of its segments in a row. Segments recur, so
+    most are looked up; the table is emptied when it is full.
     """
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, special: dict[str, int], most: int = 500_000):
         super().__init__()
-        from tokenizers import Tokenizer
-        self._encode = Tokenizer.from_file(path).encode
-        self._special = [t.content for t in Tokenizer.from_file(path).get_added_tokens_decoder().values()]
+        import tiktoken
+        with open(path, "rb") as ranks:
+            known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks)}
+        self._encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=known, special_tokens=special)
+        self._special = list(special)
         self._most = most
 
     def __missing__(self, segment: str) -> bytes:
-        ids = self._encode(segment, add_special_tokens=False).ids
-        found = b"".join(i.to_bytes(_ID_BYTES, "little") for i in ids)
+        found = array("I", self._encoding.encode_ordinary(segment)).tobytes()
         if len(self) >= self._most:
             self.clear()
         if len(segment) <= 64:
@@ -63,8 +71,7 @@ class SegmentTokens(dict):
 
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self._special):
-            return b"".join(i.to_bytes(_ID_BYTES, "little")
-                            for i in self._encode(text, add_special_tokens=False).ids)
+            return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
         parts, start = [], 0
         while start < len(text):  # by stretches, so a very long text isn't held word by word
             cut = _BREAK.search(text, min(start + 1_000_000, len(text)))
@@ -171,10 +178,11 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, contexts: tuple[int, ...] = (128, 256, 512, 1024),
-                   end_id: int = 0, step: int = 8, pool: int = 4096) -> DataFrame:
+                   end_id: int = 0, special: dict[str, int] | None = None, step: int = 8, pool: int = 4096) -> DataFrame:
     """Pack every row of ``docs(doc_id, text)``; returns one row per piece.
 
-    ``tokenizer`` is the path of a byte-level BPE file that every worker can read. ``contexts`` are the tiers (powers of two), ``step`` the sequences in a
+    ``tokenizer`` is the path, on every worker, of a byte-level vocabulary as ranks; ``special`` gives the ids of
+    strings that are one token wherever they occur. ``contexts`` are the tiers (powers of two), ``step`` the sequences in a
     step group, ``pool`` the documents held before they are packed.
     ``start`` and ``length`` locate a piece in its document's ids (``doc_tokens`` with the
     end id), ``sequence_id`` and ``offset`` in the sequences, ``context`` is the sequence's
@@ -189,7 +197,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, contexts: tuple[int, ...] =
     end = end_id.to_bytes(_ID_BYTES, "little")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = SegmentTokens(tokenizer)
+        tokens = SegmentTokens(tokenizer, special or {})
         packer = Packer(list(contexts), TaskContext.get().partitionId() << 40, step)
 
         def out() -> Iterator[pa.RecordBatch]:

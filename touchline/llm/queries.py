@@ -13,7 +13,9 @@ from touchline.llm import (html_text, licenses, mixing, neighbours, packing, qua
 from touchline.sources.tables import read_table
 
 BASE_KINDS = secrets.KINDS[:3]
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
+# The one special token that the vocabulary's own definition adds.
+SPECIAL = {"<|endoftext|>": 50256}
 
 
 def tokenizer_path() -> str:
@@ -23,7 +25,7 @@ def tokenizer_path() -> str:
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents in training sequences of at most 1024 tokens."""
-    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path())
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path(), special=SPECIAL)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
