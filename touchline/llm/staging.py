@@ -11,9 +11,18 @@ from pyspark.sql import DataFrame
 
 from touchline.session import new_run_id, work_path
 
+# Makes Spark drop a query's shuffle files when it ends, not when the driver collects its garbage.
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to the shared work folder and read back."""
     path = work_path(df.sparkSession, "llm", f"{name}-{new_run_id()}")
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEAN_SHUFFLES, "false")
+    conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(_CLEAN_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
