@@ -45,10 +45,13 @@ def _shingles(text: Column) -> Column:
             lambda i: F.xxhash64(F.slice(w, i, SHINGLE)))))[0]
 
 
+def _least(shingles: Column, band: int) -> Column:
+    return F.array_min(F.transform(shingles, lambda x: F.xxhash64(x, F.lit(band))))
+
+
 def _bands(shingles: Column) -> Column:
     """The smallest of a set's hashes under each of ``BANDS`` hash functions."""
-    return F.array(*[F.array_min(F.transform(shingles, lambda x, b=b: F.xxhash64(x, F.lit(b))))
-                     for b in range(BANDS)])
+    return F.array(*[_least(shingles, band) for band in range(BANDS)])
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None,

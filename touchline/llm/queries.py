@@ -45,9 +45,11 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *[F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-                    for k in BASE_KINDS],
+        "doc_id", *[count(kind) for kind in BASE_KINDS],
         F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"))
 
