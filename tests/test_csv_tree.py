@@ -94,7 +94,7 @@ def test_round_trip_of_raw_fixture_rows(spark, tmp_path, data_root):
 
 def test_files_missing_required_columns(spark, tmp_path):
     root = str(tmp_path / "raw")
-    write(f"{root}/2019-2020/X/X_standard_stats.csv", ["Squad", "Gls"], [["X", "1"]])
+    write(f"{root}/2019-2020/X/X_standard_stats.csv", ["Club", "Gls"], [["X", "1"]])
     write(f"{root}/2019-2020/Y/Y_standard_stats.csv", STATS_HEADER_A, [])
     got = {r.source_file: list(r.missing) for r in
            csv_tree.files_missing_columns(spark, root, ["player", "team_name"]).collect()}

@@ -350,20 +350,20 @@ def write_per_team_files(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fixture_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the stored fixture lines through the incremental gold merge."""
     root = output_root(spark, folder, "stream", "fixtures")
-    return ingest.stream_fixture_ingest(spark, folder, root, file_glob="fixture_rows.parquet")
+    return ingest.stream_fixture_ingest(spark, folder, root, file_glob="fixture_rows.parquet*")
 
 
 def stream_squad_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the stored squad lines through the incremental gold merge."""
     root = output_root(spark, folder, "stream", "squads")
-    return ingest.stream_squad_ingest(spark, folder, root, file_glob="squad_rows.parquet")
+    return ingest.stream_squad_ingest(spark, folder, root, file_glob="squad_rows.parquet*")
 
 
 def stream_league_table(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the stored fixture lines and publish league standings after each batch."""
     root = output_root(spark, folder, "stream", "league_table")
     return ingest.stream_league_table(spark, folder, root, read_table(spark, folder, "competitions"),
-                                      file_glob="fixture_rows.parquet")
+                                      file_glob="fixture_rows.parquet*")
 
 
 # ------------------------------------------------------------------ club identity

@@ -17,9 +17,9 @@ from touchline.functions.text import slugify
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the dataset at ``path`` (only the partitions present in ``df`` when
-    partitioned, with dynamic partition overwrite): a rerun replaces, never appends."""
-    w = df.write.mode("overwrite")
+    """Replace the whole dataset at ``path``, partitions that ``df`` lacks included: a rerun
+    replaces, never appends."""
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -46,6 +46,7 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     (out.write.mode("overwrite")
      .option("header", True).option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"').option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 
@@ -68,4 +69,5 @@ def write_per_team_files(rows: DataFrame, kind: str, root: str,
     (with_slug.repartition("slug").sortWithinPartitions("slug", *order)
      .write.mode("overwrite").partitionBy("slug")
      .option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(f"{root.rstrip('/')}/{kind}"))
