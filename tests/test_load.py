@@ -87,16 +87,19 @@ def test_invariants_flag_broken_matches(spark):
 
 def test_second_load_adds_nothing(spark, folder, tmp_path):
     raw_f, raw_s = jobs._raw_fixtures(spark, folder), jobs._raw_squads(spark, folder)
-    first = jobs.load_warehouse(spark, raw_f, raw_s, Warehouse(spark, folder), str(tmp_path / "w"), "1")
+    first = jobs.load_warehouse(spark, raw_f, raw_s, Warehouse(spark, folder), str(tmp_path / "w"))
     w1 = jobs._Snapshot(spark, first)
-    gold = cleaning.gold_fixtures_full(cleaning.loadable_fixture_lines(raw_f))
+    gold = cleaning.gold_fixtures_full(raw_f)
     squad = cleaning.gold_player_stats_full(raw_s)
     assert warehouse.load_teams(gold, squad, w1.teams, w1.competitions, w1.seasons).where("is_new").count() == 0
     assert warehouse.load_players(squad, w1.players, w1.teams, w1.seasons).where("is_new").count() == 0
-    assert warehouse.load_matches(gold, w1.fixtures, w1.teams, w1.competitions, w1.seasons).where("is_new").count() == 0
+    # The load counts a match once whichever side was scraped as home.
+    pair = ["match_date", F.least("home_team", "away_team").alias("a"), F.greatest("home_team", "away_team").alias("b")]
+    held = warehouse.fixtures_named(w1.fixtures, w1.teams, w1.competitions, w1.seasons).select(*pair)
+    assert batch_matches(gold).select(*pair).join(held, ["match_date", "a", "b"], "left_anti").count() == 0
     assert warehouse.load_competitions_seasons(gold, w1.competitions, w1.seasons).where("is_new").count() == 0
     assert warehouse.load_player_stats(squad, w1.players, w1.player_stats, w1.teams, w1.seasons).where("changed").count() == 0
-    second = jobs.load_warehouse(spark, raw_f, raw_s, w1, str(tmp_path / "w"), "2")
+    second = jobs.load_warehouse(spark, raw_f, raw_s, Warehouse(spark, folder), str(tmp_path / "w"))
     w2 = jobs._Snapshot(spark, second)
     for name in first:
         a = sorted(map(tuple, getattr(w1, name).collect()), key=repr)
@@ -146,3 +149,29 @@ def test_load_players_equals_anti_join(spark, folder):
            .join(old.select(*key), key, "left_anti").withColumn("is_new", F.lit(True)))
     got = warehouse.load_players(gold, w.players, w.teams, w.seasons)
     assert normalise(got.collect()) == normalise(old.unionByName(new).collect())
+
+
+def test_swapped_sides_add_no_match(spark, data_root, tmp_path):
+    """A stored match scraped again with home and away swapped keeps its id and sides."""
+    w = Warehouse(spark, str(data_root / "sf0.001"))
+    named = warehouse.fixtures_named(w.fixtures, w.teams, w.competitions, w.seasons)
+    m = named.orderBy("match_id").first()
+    raw = spark.createDataFrame([  # an invented score
+        line(m.away_team, m.home_team, "Home", "7", "2", "W", date=str(m.match_date), comp=m.competition)],
+        FIXTURE_ROWS_SCHEMA)
+    squads = jobs._raw_squads(spark, str(data_root / "sf0.001")).limit(0)
+    after = jobs._Snapshot(spark, jobs.load_warehouse(spark, raw, squads, w, str(tmp_path / "w")))
+    assert after.fixtures.count() == w.fixtures.count()
+    rows = {r.team_id: (r.goals_for, r.outcome) for r in after.team_results.where(F.col("match_id") == m.match_id).collect()}
+    assert rows == {m.home_team_id: (2, "Défaite"), m.away_team_id: (7, "Victoire")}
+    again = jobs.load_warehouse(spark, raw.limit(0), squads, w, str(tmp_path / "w"))
+    assert jobs._Snapshot(spark, again).team_results.exceptAll(after.team_results).isEmpty()
+
+
+def test_load_counts(spark, data_root, tmp_path):
+    folder, root = str(data_root / "sf0.001"), str(tmp_path / "w")
+    first = {r.relation: r for r in jobs.warehouse_load(spark, folder, root).collect()}
+    assert set(first) == set(warehouse.WAREHOUSE_KEYS)
+    assert first["team_results"].inserted == 2 * first["fixtures"].inserted > 0
+    second = {r.relation: r for r in jobs.warehouse_load(spark, folder, root).collect()}
+    assert all(r.inserted == 0 and r.stored == first[name].total for name, r in second.items())

@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import hashlib
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.plans import cleaning, identity, pages, prediction, raw_reports, reports, warehouse
+from touchline.plans import cleaning, features, identity, pages, prediction, raw_reports, reports, warehouse
 from touchline.plans import refresh as refresh_plans
 from touchline.session import new_run_id, work_path
 from touchline.sources import sinks
@@ -379,6 +381,10 @@ def predict_match_outcomes(spark: SparkSession, folder: str) -> DataFrame:
                                              read_table(spark, folder, "competitions"))
 
 
+def pre_match_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.pre_match_features(_gold_fix(spark, folder))
+
+
 # ------------------------------------------------------------------ whole load
 
 class _Snapshot:
@@ -394,31 +400,43 @@ class _Snapshot:
         return self._spark.read.schema(SCHEMAS[name]).parquet(self._paths[name])
 
 
+def last_load(spark: SparkSession, root: str) -> int | None:
+    """Number of the newest complete snapshot below ``root``; interrupted loads don't count."""
+    try:
+        return spark.read.parquet(f"{root}/complete").agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def snapshot(spark: SparkSession, root: str, version: int) -> _Snapshot:
+    return _Snapshot(spark, {name: f"{root}/{name}/v={version}" for name in warehouse.WAREHOUSE_KEYS})
+
+
 def load_warehouse(spark: SparkSession, raw_fixtures: DataFrame, raw_squads: DataFrame, stored,
-                   root: str, version: str | None = None,
-                   gold: tuple[DataFrame, DataFrame] | None = None) -> dict[str, str]:
-    """Load raw scrapes into warehouse ``stored``: bad fixture files go to quarantine
-    whole, the rest is cleaned to gold and merged into all seven relations, which
-    are checked and written as snapshot ``version`` below ``root``. Returns the
-    snapshot folder of each relation. Fails, writing nothing further, when the
-    merged warehouse breaks an invariant.
-
-    The combined tiers feed all seven relations, so they are written once (below
-    ``root``) and read back, instead of cleaning the raw lines once per relation.
+                   root: str, gold: tuple[DataFrame, DataFrame] | None = None) -> dict[str, str]:
+    """Load raw scrapes into the warehouse below ``root`` and return each relation's new folder.
+
+    The batch is merged into the last complete snapshot, or into ``stored`` if there is none.
+    The seven relations are written and checked, and only then is the snapshot marked complete:
+    a load that was interrupted or broke an invariant leaves the last snapshot in
+    force, and the next one writes over what it left. Lines of files that hold a line without a
+    valid date are also kept in a quarantine table.
+
+    The combined tiers feed all relations, so they are written once and read back.
     ``gold`` passes already written (fixtures, squad) tiers of the same lines."""
-    version = version or new_run_id()
-    sinks.write_parquet(cleaning.isolate_bad_files(raw_fixtures), f"{root}/quarantine/v={version}")
+    last = last_load(spark, root)
+    version = (last or 0) + 1
+    stored = stored if last is None else snapshot(spark, root, last)
+    bad_files = cleaning.isolate_bad_files(raw_fixtures).select(*cleaning.FILE_KEY)
+    sinks.write_parquet(raw_fixtures.join(bad_files, cleaning.FILE_KEY, "left_semi"),
+                        f"{root}/quarantine/v={version}")
     if gold is None:
         fix_path, squad_path = f"{root}/gold/fixtures/v={version}", f"{root}/gold/standard_stats/v={version}"
-        sinks.write_parquet(cleaning.gold_fixtures_full(cleaning.loadable_fixture_lines(raw_fixtures)),
-                            fix_path)
+        sinks.write_parquet(cleaning.gold_fixtures_full(raw_fixtures), fix_path)
         sinks.write_parquet(cleaning.gold_player_stats_full(raw_squads), squad_path)
         gold = (spark.read.parquet(fix_path), spark.read.parquet(squad_path))
-    gold_fix, gold_squad = gold
-    merged = warehouse.merge_warehouse(gold_fix, gold_squad, stored)
-    paths = {}
-    for name, df in merged.items():
-        paths[name] = sinks.write_snapshot(df, f"{root}/{name}", version)
+    merged = warehouse.merge_warehouse(*gold, stored)
+    paths = {name: sinks.write_snapshot(df, f"{root}/{name}", str(version)) for name, df in merged.items()}
     written = _Snapshot(spark, paths)
     for name, keys in warehouse.WAREHOUSE_KEYS.items():
         for k in keys:
@@ -426,33 +444,35 @@ def load_warehouse(spark: SparkSession, raw_fixtures: DataFrame, raw_squads: Dat
     broken = warehouse.warehouse_invariants(written.fixtures, written.team_results).limit(5).collect()
     if broken:
         raise ValueError(f"loaded warehouse breaks invariants: {[tuple(r) for r in broken]}")
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{root}/complete")
     return paths
 
 
-def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the stored raw scrapes into the stored warehouse; returns the row count of
-    each written relation."""
-    root = output_root(spark, folder, "warehouse")
-    paths = load_warehouse(spark, _raw_fixtures(spark, folder), _raw_squads(spark, folder),
-                           Warehouse(spark, folder), root)
-    written = _Snapshot(spark, paths)
-    parts = [getattr(written, name).groupBy().count().select(
-        F.lit(name).alias("relation"), F.col("count").cast("long").alias("rows"),
-        F.lit(paths[name]).alias("path")) for name in paths]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def warehouse_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the stored raw scrapes into the warehouse; returns the rows each relation had before,
+    those inserted and those it has now.
+
+    With ``root`` the load builds on the last one there; without, it starts from the
+    warehouse stored in ``folder``."""
+    root = root or output_root(spark, folder, "warehouse", new_run_id())
+    last = last_load(spark, root)
+    before = Warehouse(spark, folder) if last is None else snapshot(spark, root, last)
+    after = _Snapshot(spark, load_warehouse(spark, _raw_fixtures(spark, folder), _raw_squads(spark, folder),
+                                            Warehouse(spark, folder), root))
+    counts = [getattr(w, name).select(F.lit(name).alias("relation"), F.lit(new).alias("new"))
+              for name in warehouse.WAREHOUSE_KEYS for w, new in ((before, False), (after, True))]
+    stored, total = (F.count_if(c).cast("long") for c in (~F.col("new"), F.col("new")))
+    return (reduce(DataFrame.unionByName, counts).groupBy("relation")
+            .agg(stored.alias("stored"), (total - stored).alias("inserted"), total.alias("total")))
 
 
 # ------------------------------------------------------------------ end to end
 
 def refresh(spark: SparkSession, raw_fixtures: DataFrame, raw_squads: DataFrame, site_pages: DataFrame,
-            stored, root: str, version: str | None = None) -> DataFrame:
+            stored, root: str) -> DataFrame:
     """Pages and raw scrapes → raw, cleaned and combined tiers → merged warehouse →
     league table export, all below ``root``. Returns one row per written dataset
     with its row count and folder."""
-    version = version or new_run_id()
     _, stats, fixtures = pages.team_page_rows(site_pages)
     fx_lines = raw_fixtures.unionByName(refresh_plans.page_fixture_lines(fixtures, site_pages))
     sq_lines = raw_squads.unionByName(refresh_plans.page_squad_lines(stats, site_pages))
@@ -473,7 +493,7 @@ def refresh(spark: SparkSession, raw_fixtures: DataFrame, raw_squads: DataFrame,
     keep("gold/fixtures", cleaning.gold_fixtures_full(cleaning.loadable_fixture_lines(fx_bronze)))
     keep("gold/standard_stats", cleaning.gold_player_stats_full(sq_bronze))
     gold = (spark.read.parquet(written["gold/fixtures"]), spark.read.parquet(written["gold/standard_stats"]))
-    paths = load_warehouse(spark, fx_bronze, sq_bronze, stored, f"{root}/warehouse", version, gold)
+    paths = load_warehouse(spark, fx_bronze, sq_bronze, stored, f"{root}/warehouse", gold)
     written.update({f"warehouse/{k}": v for k, v in paths.items()})
     snap = _Snapshot(spark, paths)
     table = reports.league_table(snap.team_results, snap.teams)
@@ -492,7 +512,7 @@ def refresh(spark: SparkSession, raw_fixtures: DataFrame, raw_squads: DataFrame,
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole refresh over the stored pages, raw scrapes and warehouse of ``folder``."""
     return refresh(spark, _raw_fixtures(spark, folder), _raw_squads(spark, folder), _pages(spark, folder),
-                   Warehouse(spark, folder), output_root(spark, folder, "refresh"))
+                   Warehouse(spark, folder), output_root(spark, folder, "refresh", new_run_id()))
 
 
 def refresh_from_csv_tree(spark: SparkSession, csv_root: str, warehouse_folder: str,
