@@ -135,3 +135,22 @@ def test_single_parse_equals_separate_parses(spark, folder):
     assert normalise(links.collect()) == normalise(exp_links.collect())
     assert normalise(stats.collect()) == normalise(pages.squad_stats_from_pages(named).collect())
     assert normalise(fixtures.collect()) == normalise(pages.fixtures_from_pages(named).collect())
+
+
+def test_stats_table_without_rows_is_still_the_stats_table(spark):
+    page = team_page(CLUBS[0][1])
+    body = page[page.index("<tbody>"):page.index("</tbody>")]
+    t = dt.datetime(2025, 7, 1)
+    stored = spark.createDataFrame([
+        (1, ORIGIN + "/en/comps/0/2024-2025/Stats", t, competition_page()),
+        (2, club_url(*CLUBS[0], True), t, page.replace(body, "<tbody>", 1))], SITE_PAGES_SCHEMA)
+    _, stats, fixtures = pages.team_page_rows(stored, ORIGIN)
+    assert stats.count() == 0
+    assert fixtures.count() == 2
+
+
+def test_long_tables_come_in_bounded_batches(spark):
+    rows = "".join(f"<tr><td>{i}</td></tr>" for i in range(html_tables.BATCH_ROWS * 2 + 1))
+    stored = spark.createDataFrame([(1, "u", dt.datetime(2025, 7, 1), f"<table>{rows}</table>")], SITE_PAGES_SCHEMA)
+    got = pages.extract_html_tables(stored).orderBy("row_idx").select(F.col("cells")[0].cast("int")).collect()
+    assert [r[0] for r in got] == list(range(html_tables.BATCH_ROWS * 2 + 1))

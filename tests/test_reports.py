@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same, duck_for
 from touchline import jobs
 from touchline.plans import reports
+from touchline.sources.tables import Warehouse
 
 REPORTS = {
     "league_table": reports.LEAGUE_TABLE_SQL,
@@ -150,3 +151,23 @@ def test_form_table_before_a_date(spark, folder):
 def test_form_table_laws(spark, folder):
     t = jobs.form_table(spark, folder)
     assert t.where((F.col("matches") > 5) | (F.length("form") != F.col("matches"))).count() == 0
+
+
+@pytest.mark.parametrize("name", ["total_goals_per_team", "avg_goals_per_match", "best_defense",
+                                  "matches_played_per_team", "nationality_distribution", "top_scorer_per_team",
+                                  "top_scorers_per_team_ties"])
+def test_reports_take_team_names(spark, data_root, name):
+    folder = str(data_root / "sf0.001")
+    report = getattr(jobs, name)
+    full = report(spark, folder).collect()
+    chosen = sorted({r.team for r in full})[:2]
+    assert report(spark, folder, team_names=chosen).collect() == [r for r in full if r.team in chosen]
+
+
+def test_player_reports_take_nationalities(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    nation = jobs.list_nationalities(spark, folder).first()[0]
+    own = {r.player for r in Warehouse(spark, folder).players.where(F.col("nationality") == nation).collect()}
+    for report in (jobs.most_decisive, jobs.most_disciplined):
+        got = report(spark, folder, nationalities=[nation]).collect()
+        assert got and {r.player for r in got} <= own

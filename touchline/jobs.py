@@ -58,24 +58,28 @@ def standings_all_leagues(spark: SparkSession, folder: str) -> DataFrame:
     return reports.standings_all_leagues(w.team_results, w.fixtures, w.teams, w.competitions, w.seasons)
 
 
-def total_goals_per_team(spark: SparkSession, folder: str) -> DataFrame:
+def total_goals_per_team(spark: SparkSession, folder: str,
+                         team_names: Sequence[str] | None = None) -> DataFrame:
     w = Warehouse(spark, folder)
-    return reports.total_goals_per_team(w.team_results, w.teams)
+    return reports.total_goals_per_team(w.team_results, w.teams, team_names)
 
 
-def avg_goals_per_match(spark: SparkSession, folder: str) -> DataFrame:
+def avg_goals_per_match(spark: SparkSession, folder: str,
+                        team_names: Sequence[str] | None = None) -> DataFrame:
     w = Warehouse(spark, folder)
-    return reports.avg_goals_per_match(w.team_results, w.teams)
+    return reports.avg_goals_per_match(w.team_results, w.teams, team_names)
 
 
-def best_defense(spark: SparkSession, folder: str) -> DataFrame:
+def best_defense(spark: SparkSession, folder: str,
+                 team_names: Sequence[str] | None = None) -> DataFrame:
     w = Warehouse(spark, folder)
-    return reports.best_defense(w.team_results, w.teams)
+    return reports.best_defense(w.team_results, w.teams, team_names)
 
 
-def matches_played_per_team(spark: SparkSession, folder: str) -> DataFrame:
+def matches_played_per_team(spark: SparkSession, folder: str,
+                            team_names: Sequence[str] | None = None) -> DataFrame:
     w = Warehouse(spark, folder)
-    return reports.matches_played_per_team(w.team_results, w.teams)
+    return reports.matches_played_per_team(w.team_results, w.teams, team_names)
 
 
 def approx_matches_played_per_team(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,9 +108,10 @@ def approx_players_per_nationality(spark: SparkSession, folder: str) -> DataFram
     return reports.approx_players_per_nationality(read_table(spark, folder, "players"))
 
 
-def nationality_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def nationality_distribution(spark: SparkSession, folder: str,
+                             team_names: Sequence[str] | None = None, nationalities: Sequence[str] | None = None) -> DataFrame:
     w = Warehouse(spark, folder)
-    return reports.nationality_distribution(w.players, w.teams)
+    return reports.nationality_distribution(w.players, w.teams, team_names, nationalities)
 
 
 def top_scorers(spark: SparkSession, folder: str, n: int = reports.DEFAULT_TOP_N) -> DataFrame:
@@ -121,24 +126,28 @@ def top_scorers_filtered(spark: SparkSession, folder: str, n: int = reports.DEFA
     return reports.top_scorers(w.player_stats, w.players, w.teams, n, team_names, nationalities)
 
 
-def most_decisive(spark: SparkSession, folder: str, n: int = reports.DEFAULT_TOP_N) -> DataFrame:
+def most_decisive(spark: SparkSession, folder: str, n: int = reports.DEFAULT_TOP_N,
+                  team_names: Sequence[str] | None = None, nationalities: Sequence[str] | None = None) -> DataFrame:
     w = Warehouse(spark, folder)
-    return reports.most_decisive(w.player_stats, w.players, w.teams, n)
+    return reports.most_decisive(w.player_stats, w.players, w.teams, n, team_names, nationalities)
 
 
-def most_disciplined(spark: SparkSession, folder: str, n: int = reports.DEFAULT_TOP_N) -> DataFrame:
+def most_disciplined(spark: SparkSession, folder: str, n: int = reports.DEFAULT_TOP_N,
+                     team_names: Sequence[str] | None = None, nationalities: Sequence[str] | None = None) -> DataFrame:
     w = Warehouse(spark, folder)
-    return reports.most_disciplined(w.player_stats, w.players, w.teams, n)
+    return reports.most_disciplined(w.player_stats, w.players, w.teams, n, team_names, nationalities)
 
 
-def top_scorer_per_team(spark: SparkSession, folder: str) -> DataFrame:
+def top_scorer_per_team(spark: SparkSession, folder: str,
+                        team_names: Sequence[str] | None = None, nationalities: Sequence[str] | None = None) -> DataFrame:
     w = Warehouse(spark, folder)
-    return reports.top_scorer_per_team(w.player_stats, w.players, w.teams)
+    return reports.top_scorer_per_team(w.player_stats, w.players, w.teams, team_names, nationalities)
 
 
-def top_scorers_per_team_ties(spark: SparkSession, folder: str) -> DataFrame:
+def top_scorers_per_team_ties(spark: SparkSession, folder: str,
+                              team_names: Sequence[str] | None = None, nationalities: Sequence[str] | None = None) -> DataFrame:
     w = Warehouse(spark, folder)
-    return reports.top_scorers_per_team_ties(w.player_stats, w.players, w.teams)
+    return reports.top_scorers_per_team_ties(w.player_stats, w.players, w.teams, team_names, nationalities)
 
 
 def top_scorers_per_season(spark: SparkSession, folder: str, n: int = reports.DEFAULT_TOP_N) -> DataFrame:

@@ -34,9 +34,11 @@ STANDINGS_COLUMNS = ["team", "points", "goals_for", "goals_against", "goal_diff"
 
 # --------------------------------------------------------------------------- joins
 
-def results_with_team(team_results: DataFrame, teams: DataFrame) -> DataFrame:
-    """Result rows with their team's name; results without a team drop out."""
-    return team_results.join(teams.select("team_id", "team"), "team_id")
+def results_with_team(team_results: DataFrame, teams: DataFrame,
+                      team_names: Sequence[str] | None = None) -> DataFrame:
+    """Result rows with their team's name, of ``team_names`` only if given; results without a
+    team drop out."""
+    return team_results.join(filter_in(teams.select("team_id", "team"), "team", team_names), "team_id")
 
 
 def stats_with_player_team(player_stats: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
@@ -142,17 +144,19 @@ def standings_all_leagues(team_results: DataFrame, fixtures: DataFrame, teams: D
             .orderBy("competition", "season", "position", "team"))
 
 
-def total_goals_per_team(team_results: DataFrame, teams: DataFrame) -> DataFrame:
+def total_goals_per_team(team_results: DataFrame, teams: DataFrame,
+                         team_names: Sequence[str] | None = None) -> DataFrame:
     """Goals scored and conceded per team name."""
-    return (results_with_team(team_results, teams).groupBy("team").agg(
+    return (results_with_team(team_results, teams, team_names).groupBy("team").agg(
         F.sum(F.coalesce(F.col("goals_for"), F.lit(0))).cast("long").alias("total_goals_for"),
         F.sum(F.coalesce(F.col("goals_against"), F.lit(0))).cast("long").alias("total_goals_against"),
     ).orderBy(F.desc("total_goals_for"), "team"))
 
 
-def avg_goals_per_match(team_results: DataFrame, teams: DataFrame) -> DataFrame:
+def avg_goals_per_match(team_results: DataFrame, teams: DataFrame,
+                        team_names: Sequence[str] | None = None) -> DataFrame:
     """Goals per distinct match, scored and conceded, per team name (unrounded)."""
-    t = standings(results_with_team(team_results, teams))
+    t = standings(results_with_team(team_results, teams, team_names))
     return (t.select(
         "team",
         F.try_divide(F.col("goals_for").cast("double"), F.col("matches_played")).alias("avg_scored_per_match"),
@@ -163,16 +167,18 @@ def avg_goals_per_match(team_results: DataFrame, teams: DataFrame) -> DataFrame:
     ).orderBy(F.desc("avg_scored_per_match"), "team"))
 
 
-def best_defense(team_results: DataFrame, teams: DataFrame) -> DataFrame:
+def best_defense(team_results: DataFrame, teams: DataFrame,
+                 team_names: Sequence[str] | None = None) -> DataFrame:
     """Goals conceded per team name, fewest first, every team with results."""
-    return (results_with_team(team_results, teams).groupBy("team").agg(
+    return (results_with_team(team_results, teams, team_names).groupBy("team").agg(
         F.sum(F.coalesce(F.col("goals_against"), F.lit(0))).cast("long").alias("goals_conceded"))
         .orderBy("goals_conceded", "team"))
 
 
-def matches_played_per_team(team_results: DataFrame, teams: DataFrame) -> DataFrame:
+def matches_played_per_team(team_results: DataFrame, teams: DataFrame,
+                            team_names: Sequence[str] | None = None) -> DataFrame:
     """Distinct matches with a stored result per team name."""
-    r = results_with_team(team_results, teams).select("team", "match_id")
+    r = results_with_team(team_results, teams, team_names).select("team", "match_id")
     return (r.distinct().groupBy("team")
             .agg(F.count(F.lit(1)).cast("long").alias("matches_played"))
             .orderBy(F.desc("matches_played"), "team"))
@@ -220,11 +226,12 @@ def approx_players_per_nationality(players: DataFrame, rsd: float = 0.01) -> Dat
             .orderBy(F.desc("players"), "nationality"))
 
 
-def nationality_distribution(players: DataFrame, teams: DataFrame) -> DataFrame:
+def nationality_distribution(players: DataFrame, teams: DataFrame, team_names: Sequence[str] | None = None,
+                             nationalities: Sequence[str] | None = None) -> DataFrame:
     """Player rows per team name and known nationality."""
-    return (players.where(F.col("nationality").isNotNull())
-            .select("team_id", "nationality")
-            .join(teams.select("team_id", "team"), "team_id")
+    known = players.where(F.col("nationality").isNotNull()).select("team_id", "nationality")
+    return (filter_in(known, "nationality", nationalities)
+            .join(filter_in(teams.select("team_id", "team"), "team", team_names), "team_id")
             .groupBy("team", "nationality").agg(F.count(F.lit(1)).cast("long").alias("count"))
             .orderBy("team", F.desc("count"), "nationality"))
 
@@ -255,33 +262,41 @@ def top_scorers(player_stats: DataFrame, players: DataFrame, teams: DataFrame,
 
 
 def most_decisive(player_stats: DataFrame, players: DataFrame, teams: DataFrame,
-                  n: int = DEFAULT_TOP_N) -> DataFrame:
+                  n: int = DEFAULT_TOP_N,
+                  team_names: Sequence[str] | None = None,
+                  nationalities: Sequence[str] | None = None) -> DataFrame:
     """The ``n`` groups with the highest goals + assists."""
-    s = _player_sums(player_stats, players, teams).withColumn(
+    s = _player_sums(player_stats, players, teams, team_names, nationalities).withColumn(
         "influence", F.col("goals") + F.col("assists"))
     return top_n(s.select("player", "team", "goals", "assists", "influence"), n,
                  [F.desc("influence"), F.asc("player"), F.asc("team")])
 
 
 def most_disciplined(player_stats: DataFrame, players: DataFrame, teams: DataFrame,
-                     n: int = DEFAULT_TOP_N) -> DataFrame:
+                     n: int = DEFAULT_TOP_N,
+                     team_names: Sequence[str] | None = None,
+                     nationalities: Sequence[str] | None = None) -> DataFrame:
     """The ``n`` most carded groups by yellows + 3 * reds, as the dashboard lists them."""
-    s = _player_sums(player_stats, players, teams).withColumn(
+    s = _player_sums(player_stats, players, teams, team_names, nationalities).withColumn(
         "discipline_score", F.col("yellows") + 3 * F.col("reds"))
     return top_n(s.select("player", "team", "yellows", "reds", "discipline_score"), n,
                  [F.desc("discipline_score"), F.asc("player"), F.asc("team")])
 
 
-def top_scorer_per_team(player_stats: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
+def top_scorer_per_team(player_stats: DataFrame, players: DataFrame, teams: DataFrame,
+                        team_names: Sequence[str] | None = None,
+                        nationalities: Sequence[str] | None = None) -> DataFrame:
     """Exactly one leader per team name, even on 0 goals; ties to the smaller player name."""
-    s = _player_sums(player_stats, players, teams).select("team", "player", "goals")
+    s = _player_sums(player_stats, players, teams, team_names, nationalities).select("team", "player", "goals")
     return (top_n_per_group(s, 1, ["team"], [F.desc("goals"), F.asc("player")], rank_col=None)
             .orderBy(F.desc("goals"), "team"))
 
 
-def top_scorers_per_team_ties(player_stats: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
+def top_scorers_per_team_ties(player_stats: DataFrame, players: DataFrame, teams: DataFrame,
+                              team_names: Sequence[str] | None = None,
+                              nationalities: Sequence[str] | None = None) -> DataFrame:
     """Every player level with the team name's highest goal total."""
-    s = _player_sums(player_stats, players, teams).select("team", "player", "goals")
+    s = _player_sums(player_stats, players, teams, team_names, nationalities).select("team", "player", "goals")
     ranked = competition_rank(s, ["team"], [F.desc("goals")], col="_pos")
     return (ranked.where(F.col("_pos") == 1).drop("_pos")
             .orderBy(F.desc("goals"), "team", "player"))
