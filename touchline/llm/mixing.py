@@ -5,15 +5,19 @@ gives the posterior of each. Rates are non-negative, one per document, and their
 token totals per domain should match the targets. That is a least-squares problem, solved by
 projected gradient: in each round every document's rate is moved along the gradient,
 cut at zero, and the totals are summed up again by Spark. As all documents share the
-domains' residuals, a rate is a function of the posteriors and one number per domain.
+domains' residuals, a rate is a function of the posteriors and one number per domain. Steps are
+scaled by how the domains overlap in the documents still in the mix, so few rounds suffice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from zlib import crc32
+
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,47 +28,68 @@ DOMAINS = ("good", "poor", "toxic")
 TARGETS = {"good": 0.95, "poor": 0.049, "toxic": 0.001}
 FEATURES = 1 << 14
 
+_UPPER = bytes(range(65, 91))
+_SYMBOLS = b"#*$%&|<>!"
+_TO_WORDS = bytes.maketrans(_UPPER + b".,;:!?", _UPPER.lower() + b" " * 6)
+
 
 def domain_of(quality: Column, toxic: Column) -> Column:
     """Index in ``DOMAINS`` of a labelled document; null without labels."""
     return F.when(toxic == 1, 2.0).when(quality == 0, 1.0).when(quality == 1, 0.0)
 
 
-def _features(text: Column) -> Column:
-    """Terms of a text: its distinct words, and steps of how much of it is repeated, upper case
-    or symbols."""
-    words = F.split(F.lower(text), r"[\s.,;:!?]+")
-    length = F.greatest(F.length(text), F.lit(1))
-
-    def step(name: str, part: Column) -> Column:
-        return F.concat(F.lit(f" {name}="), F.round(10 * part).cast("int").cast("string"))
-
-    return F.transform(F.array(F.struct(F.array_distinct(words).alias("own"), F.size(words).alias("n"))),
-                       lambda x: F.concat(x["own"], F.array(
-                           step("distinct", F.size(x["own"]) / x["n"]),
-                           step("symbols", F.regexp_count(text, F.lit(r"[#*$%&|<>!]")) / length),
-                           step("upper", F.regexp_count(text, F.lit(r"\p{Lu}")) / length))))[0]
+def features_of(text: bytes) -> tuple[int, np.ndarray]:
+    """A text's number of words, and its features: hashes of its distinct words, and of how much of it
+    is repeated, upper case or symbols, in tenths."""
+    words = text.translate(_TO_WORDS).split()
+    terms = set(words)
+    shares = {b"distinct": len(terms) / max(len(words), 1),
+              b"symbols": 1 - len(text.translate(None, _SYMBOLS)) / max(len(text), 1),
+              b"upper": 1 - len(text.translate(None, _UPPER)) / max(len(text), 1)}
+    terms.update(b" %s=%d" % (name, round(10 * share)) for name, share in shares.items())
+    return len(words), np.unique(np.fromiter(map(crc32, terms), np.uint32, len(terms)) % FEATURES)
 
 
-def _with_features(docs: DataFrame) -> DataFrame:
-    text = F.coalesce(F.col("text"), F.lit(""))
-    termed = docs.select("doc_id", *[c for c in docs.columns if c == "label"],
-                         F.size(F.split(text, r"\s+")).cast("long").alias("n_tokens"),
-                         _features(text).alias("terms"))
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(termed)
+def fit_domains(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -> tuple[np.ndarray, np.ndarray] | None:
+    """Weights (a row per feature) and intercepts of a classifier of ``DOMAINS``, fitted on at most
+    ``most_labelled`` labelled documents, chosen by a hash of their id. None if they name fewer
+    than two domains."""
+    def vector(text):
+        at = features_of(text)[1]
+        return SparseVector(FEATURES, at, np.ones(len(at)))
 
-
-def fit_domains(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -> LogisticRegressionModel:
-    """Classifier of ``DOMAINS``, fitted on at most ``most_labelled`` labelled documents,
-    chosen by a hash of their id."""
+    features = F.udf(vector, VectorUDT())
     chosen = (labels.select("doc_id", domain_of(F.col("quality"), F.col("toxic")).alias("label"))
               .where(F.col("label").isNotNull() & F.col("doc_id").isNotNull())
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled))
-    labelled = _with_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).cache()
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_labelled))
+    # Few rows, read in every iteration: however many tasks scanned the documents, they go to eight.
+    labelled = (docs.join(F.broadcast(chosen), "doc_id").select("label", features("text").alias("features"))
+                .repartition(8).cache())
     try:
-        return LogisticRegression(family="multinomial", regParam=0.002, maxIter=40).fit(labelled)
+        if labelled.select("label").distinct().count() < 2:
+            return None
+        model = LogisticRegression(family="multinomial", regParam=0.002, maxIter=40).fit(labelled)
     finally:
         labelled.unpersist()
+    return model.coefficientMatrix.toArray().T.copy(), model.interceptVector.toArray()
+
+
+def posteriors(docs: DataFrame, weights: np.ndarray, intercepts: np.ndarray) -> DataFrame:
+    """``doc_id, n_tokens`` and the posterior of each domain for every row of ``docs(doc_id, text)``."""
+    names = ["doc_id", "n_tokens", *[f"p_{d}" for d in DOMAINS]]
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.zeros(batch.num_rows, np.int64)
+            margins = np.full((batch.num_rows, len(DOMAINS)), -np.inf)
+            for i, text in enumerate(batch.column(1)):
+                sizes[i], at = features_of(text.as_py())
+                margins[i, :len(intercepts)] = weights[at].sum(axis=0) + intercepts
+            likely = np.exp(margins - margins.max(axis=1, keepdims=True))
+            likely /= likely.sum(axis=1, keepdims=True)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), *map(pa.array, likely.T.copy())], names=names)
+
+    return docs.mapInArrow(scored, "doc_id bigint, n_tokens bigint, " + ", ".join(f"{n} double" for n in names[2:]))
 
 
 def rate_of(posteriors: list[Column], pull: np.ndarray) -> Column:
@@ -76,34 +101,44 @@ def rate_of(posteriors: list[Column], pull: np.ndarray) -> Column:
 
 
 def fit_rates(members: DataFrame, domains: list[str], weights: np.ndarray, ridge: float = 0.01,
-              rounds: int = 60, tolerance: float = 1e-3) -> np.ndarray:
+              tolerance: float = 1e-3) -> np.ndarray:
     """Pull of each domain for which the expected totals of ``members(n_tokens, <domains>)`` match.
 
     The mix is as large as needed for the first domain to keep all its tokens. ``ridge``
     draws the rates to 1, which decides between rates that match equally well.
     """
     ps = [F.col(d) for d in domains]
-    pairs = [(i, j) for i in range(len(ps)) for j in range(i, len(ps))]
-    first = members.agg(*[F.sum(F.col("n_tokens") * p).alias(f"t{i}") for i, p in enumerate(ps)],
-                        *[F.sum(F.col("n_tokens") * ps[i] * ps[j]).alias(f"g{i}{j}") for i, j in pairs]).first()
-    pull = np.zeros(len(ps))
-    if not first["t0"]:
+    size = len(ps)
+
+    def sums(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Half the squared rates, the domains' totals, and their overlap in documents that the mix takes."""
+        rate = rate_of(ps, pull)
+        taken = F.when(rate > 0, F.col("n_tokens")).otherwise(0)
+        row = members.agg(F.sum(F.col("n_tokens") * rate * rate) / 2, *[F.sum(F.col("n_tokens") * p * rate) for p in ps],
+                          *[F.sum(taken * p * q) for p in ps for q in ps]).first()
+        found = np.array([x or 0.0 for x in row])
+        return found[0], found[1:size + 1], found[size + 1:].reshape(size, size)
+
+    pull = np.zeros(size)
+    squares, totals, overlap = sums(pull)
+    if not totals[0]:
         return pull
-    gram = np.zeros((len(ps), len(ps)))
-    for i, j in pairs:
-        gram[i, j] = gram[j, i] = first[f"g{i}{j}"]
-    scale = np.linalg.inv(gram + 1e-9 * np.trace(gram) * np.eye(len(ps)))
-    totals = np.array([first[f"t{i}"] for i in range(len(ps))])
     target = weights / weights[0] * totals[0]
-    for _ in range(rounds):
-        change = scale @ (totals - target) + ridge * pull
-        pull = pull - change
-        if np.abs(change).max() < tolerance:
-            break
-        rate = rate_of(ps, pull)
-        row = members.agg(*[F.sum(F.col("n_tokens") * p * rate).alias(f"t{i}") for i, p in enumerate(ps)]).first()
-        totals = np.array([row[f"t{i}"] for i in range(len(ps))])
-    return pull
+    hold = ridge * overlap + 1e-9 * np.trace(overlap) * np.eye(size)
+    loss = squares
+    while True:
+        slope = totals - target + hold @ pull
+        change = -np.linalg.solve(overlap + hold, slope)
+        while np.abs(change).max() >= tolerance:
+            moved = pull + change
+            squares, totals, overlap = sums(moved)
+            moved_loss = squares - target @ moved + moved @ hold @ moved / 2
+            if moved_loss < loss:
+                break
+            change = change / 2
+        else:
+            return pull
+        pull, loss = moved, moved_loss
 
 
 def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None,
@@ -113,24 +148,16 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     Returns ``doc_id, n_tokens`` (words), the posteriors ``p_good``, ``p_poor`` and ``p_toxic``, ``rate``
     and ``copies``: the rate rounded up or down by a hash of the id, so that the expected number is the rate.
 
-    A null text is empty. Repeated rows get equal rates, rows without an id are left out. If the labels
-    name fewer than two domains, all rates are 1. An empty table gives an empty one.
+    A null text is empty. Repeated rows get equal rates, rows without an id are left out. If the labelled
+    documents name fewer than two domains, all count as good and all rates are 1. An empty table gives an empty one.
     """
     targets = TARGETS if targets is None else targets
-    docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    named = labels.select(domain_of(F.col("quality"), F.col("toxic")).alias("d")).where("d IS NOT NULL")
-    if named.distinct().count() < 2 or docs.isEmpty():
-        even = [F.lit(float(d == DOMAINS[0])).alias(f"p_{d}") for d in DOMAINS]
-        return docs.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), r"\s+")).cast("long")
-                           .alias("n_tokens"), *even, F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
-    model = fit_domains(docs, labels, most_labelled)
-    scored = model.transform(_with_features(docs)).withColumn("p", vector_to_array("probability"))
-    seen = min(model.numClasses, len(DOMAINS))
-    members = staged(scored.select("doc_id", "n_tokens", *[
-        (F.col("p")[i] if i < seen else F.lit(0.0)).alias(f"p_{d}") for i, d in enumerate(DOMAINS)]), "posteriors")
+    docs = docs.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     names = [f"p_{d}" for d in DOMAINS]
-    pull = fit_rates(members, names, np.array([targets[d] for d in DOMAINS]))
-    rate = rate_of([F.col(n) for n in names], pull)
+    model = fit_domains(docs, labels, most_labelled)
+    members = staged(posteriors(docs, *(model or (np.zeros((FEATURES, 1)), np.zeros(1)))), "posteriors")
+    pull = fit_rates(members, names, np.array([targets[d] for d in DOMAINS])) if model else np.zeros(len(names))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) / float(1 << 30)
-    return (members.withColumn("rate", rate)
+    return (members.withColumn("rate", rate_of([F.col(n) for n in names], pull))
             .withColumn("copies", (F.floor("rate") + (draw < F.col("rate") % 1).cast("int")).cast("int")))
