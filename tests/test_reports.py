@@ -12,7 +12,6 @@ REPORTS = {
     "league_table": reports.LEAGUE_TABLE_SQL,
     "standings_all_leagues": reports.STANDINGS_ALL_LEAGUES_SQL,
     "total_goals_per_team": reports.TOTAL_GOALS_PER_TEAM_SQL,
-    "avg_goals_per_match": reports.AVG_GOALS_PER_MATCH_SQL,
     "best_defense": reports.BEST_DEFENSE_SQL,
     "matches_played_per_team": reports.MATCHES_PLAYED_PER_TEAM_SQL,
     "overview": reports.OVERVIEW_SQL,
@@ -38,6 +37,25 @@ def test_report_matches_sql(spark, folder, name):
     assert_same(getattr(jobs, name)(spark, folder), duck_for(folder), REPORTS[name])
 
 
+def test_goals_per_match(spark):
+    teams = spark.createDataFrame([(1, "Ayr"), (2, "Bray"), (3, "Bray"), (4, "Cork")], "team_id bigint, team string")
+    results = spark.createDataFrame(
+        [(10, 1, "Victoire", 3, 1), (11, 1, "Nul", 2, 2), (10, 2, "Défaite", 1, 3), (12, 3, None, None, 4), (13, 9, "Nul", 1, 1)],
+        "match_id bigint, team_id bigint, outcome string, goals_for int, goals_against int")
+    got = [tuple(r) for r in reports.avg_goals_per_match(results, teams).collect()]
+    assert got == [("Ayr", 2.5, 1.5, 5, 3, 2), ("Bray", 0.5, 3.5, 1, 7, 2)]
+
+
+def test_form_takes_one_result_when_clubs_of_one_name_meet(spark):
+    teams = spark.createDataFrame([(1, "Bray"), (2, "Bray")], "team_id bigint, team string")
+    results = spark.createDataFrame([(10, 1, "Victoire", 2, 0), (10, 2, "Défaite", 0, 2)],
+                                    "match_id bigint, team_id bigint, outcome string, goals_for int, goals_against int")
+    fixtures = spark.sql("SELECT 10L match_id, DATE '2024-01-02' match_date, 5L competition_id, 6L season_id")
+    got = reports.form_table(results, fixtures, teams, spark.sql("SELECT 5L competition_id, 'L' competition, 'league' kind"),
+                             spark.sql("SELECT 6L season_id, '2023-2024' season")).collect()
+    assert [tuple(r) for r in got] == [("L", "2023-2024", "Bray", 1, 3, 2, 0, 2, "W")]
+
+
 def test_league_table_laws(spark, folder):
     t = jobs.league_table(spark, folder)
     assert t.where(F.col("points") != 3 * F.col("wins") + F.col("draws")).count() == 0

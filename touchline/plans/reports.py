@@ -392,7 +392,7 @@ def form_table(team_results: DataFrame, fixtures: DataFrame, teams: DataFrame,
     """Each team name's form in every league and season: its ``last`` league
     matches (latest first by date, then match id), before ``as_of`` when given,
     with points, goals, goal difference and the results as a W/D/L string, oldest
-    first. A match stored twice for a team counts once."""
+    first. A match stored twice for a team name counts once, by its better result."""
     leagues = competitions.where(F.col("kind") == "league").select("competition_id", "competition")
     f = (fixtures.select("match_id", "match_date", "competition_id", "season_id")
          .join(leagues, "competition_id")
@@ -401,10 +401,10 @@ def form_table(team_results: DataFrame, fixtures: DataFrame, teams: DataFrame,
         f = f.where(F.col("match_date") < F.lit(as_of).cast("date"))
     group = ["competition", "season", "team"]
     per_match = (results_with_team(team_results, teams).join(f.drop("competition_id", "season_id"), "match_id")
-                 .groupBy(*group, "match_id", "match_date").agg(
-                     F.max("outcome").alias("outcome"),
-                     F.max(F.coalesce(F.col("goals_for"), F.lit(0))).alias("gf"),
-                     F.max(F.coalesce(F.col("goals_against"), F.lit(0))).alias("ga")))
+                 .groupBy(*group, "match_id", "match_date").agg(F.max(F.struct(
+                     "outcome", F.coalesce("goals_for", F.lit(0)).alias("gf"),
+                     F.coalesce("goals_against", F.lit(0)).alias("ga"))).alias("best"))
+                 .select(*group, "match_id", "match_date", "best.*"))
     recent = top_n_per_group(per_match, last, group, [F.desc("match_date"), F.desc("match_id")], None)
     o = F.col("outcome")
     letter = F.when(o == WIN, "W").when(o == DRAW, "D").otherwise("L")
@@ -463,18 +463,6 @@ FROM team_results r JOIN teams t ON r.team_id = t.team_id
 GROUP BY t.team
 """
 
-AVG_GOALS_PER_MATCH_SQL = """
-SELECT team,
-       total_goals_for::DOUBLE / NULLIF(matches_played, 0) AS avg_scored_per_match,
-       total_goals_against::DOUBLE / NULLIF(matches_played, 0) AS avg_conceded_per_match,
-       total_goals_for, total_goals_against, matches_played
-FROM (SELECT t.team, SUM(COALESCE(r.goals_for, 0))::BIGINT AS total_goals_for,
-             SUM(COALESCE(r.goals_against, 0))::BIGINT AS total_goals_against,
-             COUNT(DISTINCT r.match_id)::BIGINT AS matches_played
-      FROM team_results r JOIN teams t ON r.team_id = t.team_id
-      GROUP BY t.team)
-"""
-
 BEST_DEFENSE_SQL = """
 SELECT t.team, SUM(COALESCE(r.goals_against, 0))::BIGINT AS goals_conceded
 FROM team_results r JOIN teams t ON r.team_id = t.team_id
@@ -618,16 +606,15 @@ FROM cards c LEFT JOIN games g ON c.season = g.season AND c.team = g.team
 
 FORM_TABLE_SQL = """
 WITH m AS (
-    SELECT c.competition, se.season, t.team, r.match_id, f.match_date,
-           MAX(r.outcome) AS outcome,
-           MAX(COALESCE(r.goals_for, 0)) AS gf,
-           MAX(COALESCE(r.goals_against, 0)) AS ga
+    SELECT DISTINCT ON (c.competition, se.season, t.team, r.match_id, f.match_date)
+           c.competition, se.season, t.team, r.match_id, f.match_date, r.outcome,
+           COALESCE(r.goals_for, 0) AS gf, COALESCE(r.goals_against, 0) AS ga
     FROM team_results r
     JOIN teams t ON r.team_id = t.team_id
     JOIN fixtures f ON r.match_id = f.match_id
     JOIN competitions c ON f.competition_id = c.competition_id AND c.kind = 'league'
     JOIN seasons se ON f.season_id = se.season_id
-    GROUP BY c.competition, se.season, t.team, r.match_id, f.match_date),
+    ORDER BY r.outcome DESC NULLS LAST, gf DESC, ga DESC),
 ranked AS (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY competition, season, team
                                  ORDER BY match_date DESC, match_id DESC) AS rn
