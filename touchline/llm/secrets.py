@@ -6,12 +6,14 @@ and configuration files (``name = "literal"``, ``"name": "literal"``, ``NAME=val
 ``name => 'literal'``, ``Authorization: Bearer value``). Each gives a name-literal pair; a name that
 is assigned another name takes its literal, over any number of steps. A literal is a secret
 if one of the names it reaches sounds sensitive and the literal itself looks
-random enough not to be a word, a placeholder or a reference.
+random enough not to be a word, a placeholder or a reference. It is also one if the first
+pattern takes its beginning for a secret, and is then reported to its end.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,7 +33,8 @@ _PAIR = re.compile(r"""
     (?<![\w$.-])["']?(?P<name>[A-Za-z_$][\w$.-]*+)["']?\]?[ \t]*+
     (?::=|=>|=(?!=)|:(?!:))[ \t]*+
     (?:(?:Bearer|Basic|Token)[ ]++)?
-    (?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[^\s"'`,;(){}\[\]<>]++))
+    (?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'
+     |(?P<bare>(?:[^\s"'`,;(){}\[\]<>&]++|&(?![\w.-]++=))++))
     """, re.VERBOSE)
 _NAME = re.compile(r"[A-Za-z_$][\w$.]*")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
@@ -84,6 +87,23 @@ def name_literal_pairs(text: str) -> Iterator[tuple[str, str, int, int]]:
             yield m["name"], value, start, end
 
 
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches that ``spans`` cover, in order."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], end))
+        else:
+            out.append((start, end))
+    return out
+
+
+def _reaches(stretches: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether one of the ordered, disjoint ``stretches`` covers all from ``start`` to ``end``."""
+    at = bisect_right(stretches, start, key=lambda x: x[0]) - 1
+    return at >= 0 and stretches[at][1] >= end
+
+
 def secret_spans(text: str | None, threshold: float = 0.6) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` in code points, by start and then in the order of ``KINDS``."""
     if not text:
@@ -92,17 +112,13 @@ def secret_spans(text: str | None, threshold: float = 0.6) -> list[tuple[str, in
     found = [("access", *m.span()) for m in _ACCESS.finditer(text)] if "AKIA" in text else []
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if assigns:
-        found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
-        covered = sorted((s, e) for _, s, e in found)
-        named, at, reach = set(), 0, 0
-        for start, end in sorted({(s, e) for name, value, s, e in name_literal_pairs(text)
-                                  if name_score(name) * literal_score(value) >= threshold}):
-            while at < len(covered) and covered[at][0] < end:
-                reach = max(reach, covered[at][1])
-                at += 1
-            if reach <= start:
-                named.add((start, end))
-        found += [("named", s, e) for s, e in named]
+        assigned = [m.span() for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
+        found += [("assign", s, e) for s, e in assigned]
+        covered = _joined([(s, e) for _, s, e in found])
+        found += [("named", s, e) for s, e in {
+            (s, e) for name, value, s, e in name_literal_pairs(text)
+            if not _reaches(covered, s, e)
+            and (_reaches(assigned, s, s + 1) or name_score(name) * literal_score(value) >= threshold)}]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
