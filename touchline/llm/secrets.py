@@ -29,13 +29,16 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
+# A declared type, as in ``name: Optional[str] = "literal"``.
+_TYPE = r"""(?:&(?:'\w++[ ])?)?[A-Za-z_][\w.]*+(?:\[[^\n="']{0,80}\]|<[^\n="]{0,80}>)?[?!]?"""
 _PAIR = re.compile(r"""
     (?<![\w$.-])["']?(?P<name>[A-Za-z_$][\w$.-]*+)["']?\]?[ \t]*+
+    (?:(?::[ \t]*+(?P<type>TYPE(?:[ \t]*+[|&][ \t]*+TYPE)*+)|string|\[\]byte)[ \t]*+(?==(?![=>])))?
     (?::=|=>|=(?!=)|:(?!:))[ \t]*+
     (?:(?:Bearer|Basic|Token)[ ]++)?
     (?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'
      |(?P<bare>(?:[^\s"'`,;(){}\[\]<>&]++|&(?![\w.-]++=))++))
-    """, re.VERBOSE)
+    """.replace("TYPE", _TYPE), re.VERBOSE)
 _NAME = re.compile(r"[A-Za-z_$][\w$.]*")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
@@ -54,11 +57,12 @@ def name_score(name: str) -> float:
         return 1.0
     if any(b in ("key", "keys") and a in KEY_QUALIFIERS for a, b in zip(words, words[1:])):
         return 1.0
-    return 0.4 if words and words[-1] in ("key", "salt", "pin", "cert", "signature") else 0.0
+    return 0.65 if words and words[-1] in ("key", "salt", "pin", "cert", "signature") else 0.0
 
 
 def literal_score(literal: str) -> float:
-    """How random a literal looks, from 0 to 1: length, kinds of characters, variety."""
+    """How random a literal looks, from 0 to 1: length, kinds of characters, variety. Over 0.9 only if it
+    switches between letters and digits as often as generated keys do, which names of things don't."""
     if len(literal) < 8 or any(p in literal.lower() for p in PLACEHOLDERS):
         return 0.0
     if literal[0] in "$<{%" or any(c.isspace() for c in literal):
@@ -67,12 +71,15 @@ def literal_score(literal: str) -> float:
              + any(c.isdigit() for c in literal) + any(not c.isalnum() for c in literal))
     if not any(c.isdigit() for c in literal) and kinds < 3:
         return 0.0
-    return min(1.0, 0.2 * kinds + len(set(literal)) / 20)
+    plain = "".join(filter(str.isalnum, literal))
+    pieces = len(_NAME_WORD.findall(plain))
+    return min(1.0 if pieces >= 6 and len(plain) <= 4 * pieces else 0.9, 0.2 * kinds + len(set(literal)) / 20)
 
 
 def name_literal_pairs(text: str) -> Iterator[tuple[str, str, int, int]]:
     """``(name, literal, start, end)`` of each assignment; a name given another name's value
-    yields the literal where it was written."""
+    yields the literal where it was written. What stands as a declared type counts as a name, too: in
+    ``note: token = "literal"`` it is one."""
     known: dict[str, tuple[str, int, int]] = {}
     for m in _PAIR.finditer(text):
         group = m.lastgroup
@@ -85,6 +92,8 @@ def name_literal_pairs(text: str) -> Iterator[tuple[str, str, int, int]]:
         if value:
             known[m["name"]] = (value, start, end)
             yield m["name"], value, start, end
+            if m["type"]:
+                yield m["type"], value, start, end
 
 
 def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
