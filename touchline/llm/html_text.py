@@ -5,11 +5,16 @@ into lines, and each line has a ratio of characters to tags. Smoothed with a Gau
 ratios form two clusters: content is dense in text, menus and teasers are dense in tags.
 A threshold at the ratios' standard deviation separates them. The region that holds
 nearly all dense lines is the article, and all its blocks are returned, short ones
-too. Menus, notices, adverts, forms, comment sections and the like never count.
+too. If no tag says that the region is the article, text beside it is also returned, other than links.
+
+Menus, scripts and the like never count. Forms, and elements that a class, id or role calls a notice, an
+advert or a comment section, may as well be wrappers around the article. They count if they hold nearly
+all the running text that is not in other such elements.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections.abc import Iterator
@@ -25,9 +30,9 @@ table tbody td tfoot th thead tr ul""".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that hold no article text.
-LEFT_OUT = frozenset("""aside audio button canvas datalist dialog footer form head header iframe menu nav noscript
+LEFT_OUT = frozenset("""aside audio button canvas datalist dialog footer head header iframe menu nav noscript
 object script search select style svg template textarea title video""".split())
-# The same, said by a class, id or role.
+# Elements that hold none, or wrap the whole article, say so by a class, id or role.
 LEFT_OUT_NAMES = frozenset("""ad ads adsense advert advertisement advertising adverts alert banner breadcrumb
 breadcrumbs comment comments commentlist complementary consent contentinfo cookie cookies disqus footer gdpr header
 masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related search share sharing
@@ -37,21 +42,65 @@ _NAME_PARTS = re.compile(r"[a-z]+")
 _UNFINISHED_TAG = re.compile(r"<[A-Za-z/!?][^<>]*$")
 SIGMA = 1.0
 SHARE = 0.9
+# The share of running text that makes a marked element a wrapper, and the least share of the whole page.
+WRAPPER_SHARE = 0.8
+LEAST_SHARE = 0.1
+
+
+class _Mark:
+    """An element that may hold no article text: its running text with and without that of marked elements
+    inside, and signs of an article."""
+
+    def __init__(self, parent: _Mark | None, is_article: bool):
+        self.parent, self.inside = parent, []
+        self.own = self.whole = self.linked = 0
+        self.has_title, self.is_article, self.counts = False, is_article, parent is None
+        if parent is not None:
+            parent.inside.append(self)
+
+
+def _judge(marks: list[_Mark]) -> None:
+    """Set ``counts`` on wrappers of the article. ``marks`` has the page first and parents before what they hold."""
+    for mark in reversed(marks):
+        mark.whole += mark.own
+        if mark.parent is not None:
+            mark.parent.whole += mark.whole
+            mark.parent.linked += mark.linked
+            mark.parent.has_title |= mark.has_title
+    page = marks[0]
+    plain, order = page.own, {id(m): i for i, m in enumerate(marks)}
+
+    def waiting(mark: _Mark) -> list[tuple]:
+        return [(not m.has_title, not m.is_article, -m.whole, order[id(m)]) for m in mark.inside]
+
+    heap = waiting(page)
+    heapq.heapify(heap)
+    while heap:
+        mark = marks[heapq.heappop(heap)[-1]]
+        if (mark.whole >= max(1, LEAST_SHARE * page.whole, mark.linked)
+                and mark.whole >= WRAPPER_SHARE * (mark.whole + plain)):
+            mark.counts = True
+            plain += mark.own
+            for x in waiting(mark):
+                heapq.heappush(heap, x)
 
 
 class _Lines(HTMLParser):
-    """Collects ``[text parts, tags, region]`` per line. A region is ``[parent, tag]``."""
+    """Collects ``[text parts, tags, region, title]`` per line. A part is ``(text, mark, in a link)``, a region
+    ``[parent, tag]``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.region = [None, "html"]
-        self.open: list[tuple[str, list, bool]] = []
-        self.hidden = 0
-        self.lines: list[list] = [[[], 1, self.region]]
+        self.open: list[tuple[str, list, bool, _Mark]] = []
+        self.hidden = self.links = self.titles = 0
+        self.mark = _Mark(None, False)
+        self.marks = [self.mark]
+        self.lines: list[list] = [[[], 1, self.region, False]]
 
     def _break(self) -> None:
         if self.lines[-1][0]:
-            self.lines.append([[], 1, self.region])
+            self.lines.append([[], 1, self.region, False])
         else:
             self.lines[-1][2] = self.region
 
@@ -62,17 +111,23 @@ class _Lines(HTMLParser):
             if tag == "hr":
                 self._break()
             elif tag == "br":
-                line[0].append(" ")
+                line[0].append((" ", self.mark, False))
             return
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self._close()
-        out = tag in LEFT_OUT or any(
+        out = tag in LEFT_OUT
+        marked = tag == "form" or any(
             value and name in ("class", "id", "role") and not LEFT_OUT_NAMES.isdisjoint(
                 _NAME_PARTS.findall(value.lower())) for name, value in attrs) and tag not in ("body", "html")
-        if tag == "header" and not self.hidden and any(t == "article" for t, _, _ in self.open):
-            out = False  # an article's own header holds its title
-        self.open.append((tag, self.region, out))
+        if tag == "header" and not self.hidden and any(t == "article" for t, *_ in self.open):
+            out = marked = False  # an article's own header holds its title
+        self.open.append((tag, self.region, out, self.mark))
         self.hidden += out
+        self.links += tag == "a"
+        self.titles += tag == "h1"
+        if marked and not self.hidden:
+            self.mark = _Mark(self.mark, tag in ("article", "main"))
+            self.marks.append(self.mark)
         if tag in REGIONS:
             self.region = [self.region, tag]
         if tag in BLOCKS:
@@ -80,8 +135,10 @@ class _Lines(HTMLParser):
         self.lines[-1][1] += 1
 
     def _close(self) -> None:
-        tag, self.region, out = self.open.pop()
+        tag, self.region, out, self.mark = self.open.pop()
         self.hidden -= out
+        self.links -= tag == "a"
+        self.titles -= tag == "h1"
         if tag in BLOCKS:
             self._break()
 
@@ -93,8 +150,16 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not self.hidden:
-            self.lines[-1][0].append(data)
+        if self.hidden:
+            return
+        self.lines[-1][0].append((data, self.mark, self.links > 0))
+        if size := len(data.strip()):
+            if self.links:
+                self.mark.linked += size
+            else:
+                self.mark.own += size
+            if self.titles:
+                self.mark.has_title = self.lines[-1][3] = True
 
 
 def smoothed(values: list[float], sigma: float = SIGMA) -> list[float]:
@@ -116,7 +181,13 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(_UNFINISHED_TAG.sub("", html) if html.rfind("<") > html.rfind(">") else html)
     parser.close()
-    lines = [(t, tags, region) for parts, tags, region in parser.lines if (t := " ".join("".join(parts).split()))]
+    _judge(parser.marks)
+    lines, beside = [], []
+    for parts, tags, region, title in parser.lines:
+        parts = [(t, linked) for t, mark, linked in parts if mark.counts]
+        if text := " ".join("".join(t for t, _ in parts).split()):
+            lines.append((text, tags, region))
+            beside.append((title, title or 2 * sum(len(t.strip()) for t, linked in parts if linked) <= len(text)))
     if not lines:
         return ""
     ratios = smoothed([len(t) / tags for t, tags, _ in lines])
@@ -144,12 +215,16 @@ def main_text(html: str | None) -> str:
         if len(heavy) != 1:
             break
         best = heavy[0]
-    chosen = []
-    for text, _, region in lines:
+    within = []
+    for _, _, region in lines:
         while region is not None and id(region) != best:
             region = region[0]
-        if region is not None:
-            chosen.append(text)
+        within.append(region is not None)
+    # Beside an article that a tag names, only its title can stand, if it has none inside.
+    named = regions[best][1] in ("article", "main")
+    titled = any(inside and title for inside, (title, _) in zip(within, beside))
+    chosen = [text for (text, _, _), inside, (title, prose) in zip(lines, within, beside)
+              if inside or (title and not titled if named else prose)]
     return "\n\n".join(chosen)
 
 
