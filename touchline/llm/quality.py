@@ -4,9 +4,10 @@ documents of one host share.
 A host's menus, notices and licence footers recur on its pages as identical
 lines. Every line is normalised and hashed, the distinct texts that hold it are
 counted per host, and lines above the limit are removed. A document left with too
-little text is rejected. The smallest document id that holds such a line
-keeps it, so no line disappears from the corpus and one of a family of edited
-copies survives. Exact copies of a text count once: copying alone makes no line
+little text is rejected. One document keeps each such line: the smallest id among those that
+pass the rules even without all their frequent lines. If there is none, the smallest id that
+passes the base rules keeps all its lines. So no line of an otherwise sound document disappears
+from the corpus, and one of a family of edited copies survives. Exact copies of a text count once: copying alone makes no line
 boilerplate.
 
 Only built-in functions run: the text is read once and reduced to counts and line
@@ -77,17 +78,36 @@ def text_profile(docs: DataFrame, host: str = "source", window: int = 8) -> Data
 
 
 def frequent_lines(profile: DataFrame, min_texts: int, min_share: float) -> DataFrame:
-    """``(host, line, first_doc)`` of lines in at least ``min_texts`` distinct texts
+    """``(host, line)`` of lines in at least ``min_texts`` distinct texts
     and ``min_share`` of the distinct texts of their host."""
-    held = profile.select("host", "text_key", "doc_id", F.explode(
+    held = profile.select("host", "text_key", F.explode(
         F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
-    counts = (held.groupBy("host", "line", "text_key").agg(F.min("doc_id").alias("doc_id"))
-              .groupBy("host", "line").agg(F.count("*").alias("texts"), F.min("doc_id").alias("first_doc"))
+    counts = (held.groupBy("host", "line", "text_key").agg(F.lit(1).alias("one"))
+              .groupBy("host", "line").agg(F.count("*").alias("texts"))
               .where(F.col("texts") >= min_texts))
     hosts = (profile.groupBy("host", "text_key").agg(F.lit(1).alias("one"))
              .groupBy("host").agg(F.count("*").alias("host_texts")))
     return (counts.join(hosts, "host").where(F.col("texts") >= min_share * F.col("host_texts"))
-            .select("host", "line", "first_doc"))
+            .select("host", "line"))
+
+
+def _words_in(lines: str) -> Column:
+    """Words of a document's lines whose hash is in the column ``lines``; 0 if that is null."""
+    return F.when(F.col(lines).isNull(), F.lit(0).cast("long")).otherwise(F.expr(
+        f"aggregate(lines, 0L, (a, x) -> a + IF(array_contains({lines}, x.line), x.n, 0))"))
+
+
+def lines_to_remove(marked: DataFrame) -> DataFrame:
+    """``(doc_id, removed_lines)`` from ``marked(doc_id, host, frequent, rank)``: all frequent lines of a document
+    but those it keeps. The smallest ``(rank, doc_id)`` keeps a line; a keeper of rank 1 keeps all its lines."""
+    kept = (marked.select("host", "rank", "doc_id", F.explode("frequent").alias("line"))
+            .groupBy("host", "line").agg(F.min(F.struct("rank", "doc_id")).alias("keeper"))
+            .groupBy("keeper.doc_id").agg(F.collect_set("line").alias("own"),
+                                          F.max(F.col("keeper.rank") == 1).alias("whole")))
+    return (marked.select("doc_id", "frequent").distinct().join(kept, "doc_id", "left")
+            .where(~F.coalesce("whole", F.lit(False)))
+            .select("doc_id", F.when(F.col("own").isNull(), F.col("frequent")).otherwise(
+                F.array_except("frequent", "own")).alias("removed_lines")))
 
 
 def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 20,
@@ -110,18 +130,23 @@ def quality_rules(docs: DataFrame, host: str = "source", min_words: int = 20,
     hits = (profile.select("doc_id", "host", F.explode(F.array_distinct("lines")).alias("x"))
             .select("doc_id", "host", F.col("x.line").alias("line"))
             .join(frequent, ["host", "line"])
-            .where(F.col("doc_id") != F.col("first_doc"))
-            .groupBy("doc_id").agg(F.collect_set("line").alias("removed_lines")))
-    judged = profile.join(hits, "doc_id", "left").withColumn("n_removed_words", F.when(
-        F.col("removed_lines").isNull(), F.lit(0).cast("long")).otherwise(F.expr(
-            "aggregate(lines, 0L, (a, x) -> a + IF(array_contains(removed_lines, x.line), x.n, 0))")))
+            .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("frequent")))
     base_failed = ((F.col("n_words") < min_words)
                    | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
-    left = F.col("n_words") - F.col("n_removed_words")
+
+    def enough_without(n_removed: Column) -> Column:
+        left = F.col("n_words") - n_removed
+        return (left >= min_words) & (left >= min_left * F.col("n_words"))
+
+    marked = staged(profile.join(hits, "doc_id").select(
+        "doc_id", "host", "frequent",
+        F.when(base_failed, 2).when(enough_without(_words_in("frequent")), 0).otherwise(1).alias("rank")), "marked")
+    judged = (profile.join(lines_to_remove(marked), "doc_id", "left")
+              .withColumn("n_removed_words", _words_in("removed_lines")))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"),
-        (~base_failed & (left >= min_words) & (left >= min_left * F.col("n_words"))).alias("kept"),
+        (~base_failed & enough_without(F.col("n_removed_words"))).alias("kept"),
         "n_removed_words",
         F.coalesce("removed_lines", F.array().cast("array<bigint>")).alias("removed_lines"))
 
