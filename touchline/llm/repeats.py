@@ -13,8 +13,8 @@ bytes matter, so the suffixes are sorted to that depth by a difference cover:
    whose neighbour stems from an earlier document marks a repeat.
 
 Documents are cut into blocks of consecutive ids. What is sorted travels as packed arrays, a block's
-names of one range in one row, so a passage in a million documents is one entry per block, and
-no range grows with the copies of a text. Documents equal to an earlier one are known by two hashes of
+names of one range in one row, so a string in a million documents is at most two entries per block, and
+no range grows with the copies inside a block. Documents equal to an earlier one are known by two hashes of
 their text and skip the second step. Names have 62 bits in the second step.
 """
 
@@ -81,6 +81,12 @@ def distinct(names: np.ndarray) -> np.ndarray:
     return names[np.r_[True, names[1:] != names[:-1]]] if len(names) else names
 
 
+def at_most_twice(names: np.ndarray) -> np.ndarray:
+    """Sorted names, each once or, if it recurs, twice."""
+    names = np.sort(names)
+    return names[np.r_[np.ones(min(2, len(names)), bool), names[2:] != names[:-2]]]
+
+
 def pack_names(names: np.ndarray) -> bytes:
     """Sorted names as their differences, each in as few bytes as the largest needs."""
     steps = np.diff(names)
@@ -273,7 +279,7 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES, range_names:
             cuts = np.r_[0, np.flatnonzero(np.diff(owners)) + 1, len(owners)]
             for s, e in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
                 _, names = Block(_texts(batch.column(2)[s:e])).sampled()
-                yield from _table(_in_ranges(int(owners[s]), np.sort(names), NAME_BITS[SAMPLED], range_bits),
+                yield from _table(_in_ranges(int(owners[s]), at_most_twice(names), NAME_BITS[SAMPLED], range_bits),
                                   _ROW_SCHEMA).to_batches()
 
     shared = staged(blocks.mapInArrow(sample, _ROWS).groupBy("part").applyInArrow(_shared, _ROWS)
