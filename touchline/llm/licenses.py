@@ -36,6 +36,33 @@ NOTICES = {
 }
 
 
+_GPL = "terms of the GNU General Public License as published by the Free Software Foundation; "
+_LEADS = ("licensed under the", "released under the", "distributed under the", "available under the",
+          "published under the", "provided under the", "terms of the")
+# Other wordings, headers of source files, and passages that only one licence's text has. A name of five words or
+# more stands alone, as it also heads the licence's text.
+WORDINGS = {
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License",
+                   "Apache License Version 2.0, January 2004"),
+    "MIT": (*(f"{lead} MIT License" for lead in _LEADS),
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies"),
+    "GPL-3.0": ("GNU General Public License version 3", "GNU General Public License v3",
+                f"{_GPL}either version 3 of the License", f"{_GPL}version 3 of the License"),
+    "GPL-2.0": ("GNU General Public License version 2", "GNU General Public License v2",
+                f"{_GPL}either version 2 of the License", f"{_GPL}version 2 of the License"),
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0",),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0",),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0",),
+    "BSD-3-Clause": ("the 3-Clause BSD License", "the BSD 3-Clause License",
+                     "contributors may be used to endorse or promote products derived from this software without "
+                     "specific prior written permission"),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
+}
+TEMPLATES = {name: (notice, *WORDINGS[name]) for name, notice in NOTICES.items()}
+
+
 def _shingles(text: Column) -> Column:
     """Hashes of a text's five-word shingles, in order; words are lower-case letters and digits."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -54,18 +81,20 @@ def _bands(shingles: Column) -> Column:
     return F.array(*[_least(shingles, band) for band in range(BANDS)])
 
 
-def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
+def scan_licenses(docs: DataFrame, templates: dict[str, str | tuple[str, ...]] | None = None,
                   containment: float = 0.8) -> DataFrame:
-    """Licences stated in ``docs(doc_id, text)``: one row per document and template.
+    """Licences stated in ``docs(doc_id, text)``: one row per document and licence. A licence
+    has one template or several, of which one is enough.
 
-    Returns ``doc_id, license, containment`` (the largest share of the template's shingles
+    Returns ``doc_id, license, containment`` (the largest share of a template's shingles
     in one window) and ``first_word``, where the first such window starts. Templates need five words
     or more. Documents without a statement, null and empty texts and rows without an id give no row;
     repeated rows count as one document.
     """
     spark = docs.sparkSession
-    templates = NOTICES if templates is None else templates
-    rows = (spark.createDataFrame(sorted(templates.items()), "license string, template string")
+    templates = TEMPLATES if templates is None else templates
+    listed = sorted({(name, t) for name, own in templates.items() for t in ((own,) if isinstance(own, str) else own)})
+    rows = (spark.createDataFrame(listed, "license string, template string")
             .select("license", F.array_distinct(_shingles(F.col("template"))).alias("wanted"),
                     F.size(_shingles(F.col("template"))).alias("length")).collect())
     if short := [r["license"] for r in rows if not r["length"]]:
@@ -83,6 +112,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None,
         "doc_id", "shingles", "size", F.explode(F.sequence(
             F.lit(1), F.size("shingles"), (F.col("size") / 2).cast("int"))).alias("start"))
     windows = windows.select("doc_id", "size", "start", F.expr("slice(shingles, start, size)").alias("held"))
+    # Only windows with a template's shingle can match.
+    windows = windows.where(F.arrays_overlap("held", all_wanted))
     keyed = windows.select("*", F.posexplode(_bands(F.col("held"))).alias("band", "least"))
     template_bands = known.select(
         "license", "wanted", "size", F.posexplode(_bands(F.col("wanted"))).alias("band", "least"))
