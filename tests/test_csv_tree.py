@@ -118,8 +118,12 @@ def test_refresh_from_csv_tree(spark, tmp_path, data_root):
     write(f"{root}/2019-2020/Aston/Aston_Villa_standard_stats.csv", STATS_HEADER_A, [
         ["Zoë", "es ESP", "MF", "21", "2", "2", "180", "2.0", "1", "0", "1", "1", "0", "0", "0", "0",
          "Matches", "Aston Villa", url]])
+    # An invented file without the player column.
+    write(f"{root}/2019-2020/Leeds/Leeds_United_standard_stats.csv", STATS_HEADER_A[1:], [
+        ["ESP", "MF", "21", "2", "2", "180", "2.0", "1", "0", "1", "1", "0", "0", "0", "0", "Matches", "Leeds United", url]])
     out = {r.dataset: r.rows for r in
            jobs.refresh_from_csv_tree(spark, root, str(data_root / "sf0.001")).collect()}
     assert out["gold/fixtures"] == 2 and out["gold/standard_stats"] == 1
     assert out["bronze/fixtures"] == 2
+    assert out["bronze/standard_stats"] == 1 and out["quarantine/files"] == 1
     assert out["warehouse/team_results"] >= 4

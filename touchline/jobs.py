@@ -478,10 +478,11 @@ def warehouse_load(spark: SparkSession, folder: str, root: str | None = None) ->
 # ------------------------------------------------------------------ end to end
 
 def refresh(spark: SparkSession, raw_fixtures: DataFrame, raw_squads: DataFrame, site_pages: DataFrame,
-            stored, root: str) -> DataFrame:
+            stored, root: str, left_out: DataFrame | None = None) -> DataFrame:
     """Pages and raw scrapes → raw, cleaned and combined tiers → merged warehouse →
     league table export, all below ``root``. Returns one row per written dataset
-    with its row count and folder."""
+    with its row count and folder. ``left_out``, a list of files that were not read, is
+    written to the quarantine."""
     _, stats, fixtures = pages.team_page_rows(site_pages)
     fx_lines = raw_fixtures.unionByName(refresh_plans.page_fixture_lines(fixtures, site_pages))
     sq_lines = raw_squads.unionByName(refresh_plans.page_squad_lines(stats, site_pages))
@@ -492,6 +493,8 @@ def refresh(spark: SparkSession, raw_fixtures: DataFrame, raw_squads: DataFrame,
         sinks.write_parquet(df, path, partition_by)
         written[name] = path
 
+    if left_out is not None:
+        keep("quarantine/files", left_out)
     keep("bronze/fixtures", cleaning.bronze(fx_lines, "fixtures"), ["season"])
     keep("bronze/standard_stats", cleaning.bronze(sq_lines, "standard_stats"), ["season"])
     fx_bronze = spark.read.parquet(written["bronze/fixtures"]).select(*FIXTURE_ROWS_SCHEMA.fieldNames())
@@ -527,15 +530,18 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_from_csv_tree(spark: SparkSession, csv_root: str, warehouse_folder: str,
                           pages_folder: str | None = None) -> DataFrame:
     """The whole refresh over scraped CSV files below ``csv_root`` (and, if given, the
-    stored pages of ``pages_folder``) into the warehouse stored in ``warehouse_folder``."""
+    stored pages of ``pages_folder``) into the warehouse stored in ``warehouse_folder``.
+    Files without a column that every line needs are left out and listed in the quarantine."""
     from touchline.sources import csv_tree
     from touchline.sources.tables import SITE_PAGES_SCHEMA
-    fx = csv_tree.read_fixture_csv_tree(spark, csv_root)
-    sq = csv_tree.read_squad_csv_tree(spark, csv_root)
+    left_out = (csv_tree.files_missing_columns(spark, csv_root, ["date", "opponent"], "*fixtures*.csv")
+                .unionByName(csv_tree.files_missing_columns(spark, csv_root, ["player"], "*stats*.csv")))
+    fx = csv_tree.read_fixture_csv_tree(spark, csv_root).join(left_out, "source_file", "left_anti")
+    sq = csv_tree.read_squad_csv_tree(spark, csv_root).join(left_out, "source_file", "left_anti")
     site = (_pages(spark, pages_folder) if pages_folder
             else spark.createDataFrame([], SITE_PAGES_SCHEMA))
     return refresh(spark, fx, sq, site, Warehouse(spark, warehouse_folder),
-                   output_root(spark, csv_root, "refresh"))
+                   output_root(spark, csv_root, "refresh"), left_out)
 
 
 # ------------------------------------------------------------------ added reports
