@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import (html_text, licenses, mixing, neighbours, packing, quality, repeats, secrets, sharding,
-                           simhash)
+from touchline.llm import (html_text, licenses, line_runs, mixing, neighbours, packing, phrases, quality, repeats, secrets,
+                           sharding, simhash)
 from touchline.sources.tables import read_table
 
 BASE_KINDS = secrets.KINDS[:3]
@@ -86,3 +86,14 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Word and repetition counts of every document and whether it is kept."""
     return quality.quality_rules(read_table(spark, folder, "documents")).drop("removed_lines")
+
+
+def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, those that other documents repeat, and a digest of the text without these."""
+    return line_runs.drop_shared_lines(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return phrases.collocations(read_table(spark, folder, "documents"))

@@ -7,6 +7,8 @@ recomputation from the source. It lies below the folder all executors share
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from touchline.session import new_run_id, work_path
@@ -15,14 +17,15 @@ from touchline.session import new_run_id, work_path
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to the shared work folder and read back."""
+def staged(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``df`` written as Parquet to the shared work folder and read back, in a folder for each value of
+    ``partition_by``."""
     path = work_path(df.sparkSession, "llm", f"{name}-{new_run_id()}")
     conf = df.sparkSession.conf
     before = conf.get(_CLEAN_SHUFFLES, "false")
     conf.set(_CLEAN_SHUFFLES, "true")
     try:
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", "zstd").partitionBy(*partition_by).parquet(path)
     finally:
         conf.set(_CLEAN_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
