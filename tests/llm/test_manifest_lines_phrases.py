@@ -166,6 +166,8 @@ def test_full_tiles_count_like_sorted_pairs():
     rng = np.random.default_rng(4)
     codes = np.minimum(rng.geometric(0.003, 600_000), 9000).astype(np.uint32)
     codes[rng.integers(0, len(codes), 5000)] = phrases.NONE
-    keys, counts = phrases.count_pairs(codes)
-    want = Counter((a, b) for a, b in zip(codes[:-1].tolist(), codes[1:].tolist()) if phrases.NONE not in (a, b))
-    assert {(k >> 32, k & 0xFFFFFFFF): n for k, n in zip(keys.tolist(), counts.tolist())} == want and len(keys) == len(want)
+    first, second, counts, places = phrases.rank_pairs(codes)
+    pairs = list(zip(codes[:-1].tolist(), codes[1:].tolist()))
+    assert dict(zip(zip(first.tolist(), second.tolist()), counts.tolist())) == Counter(p for p in pairs if phrases.NONE not in p)
+    assert (np.diff(counts) <= 0).all()
+    assert all(phrases.NONE in p if at == phrases.NONE else (first[at], second[at]) == p for p, at in zip(pairs, places))

@@ -2,18 +2,17 @@
 
 Words get numbers by frequency, and texts become arrays of numbers. Neighbouring numbers are counted in tiles
 of the square of all pairs: common words have low numbers, so the tiles at the square's corner are full and are
-counted by direct addressing, and all other pairs as a sorted list. Frequent pairs get numbers in the same way and
-replace the words, so that counting pairs again gives phrases of three words, and then of four. A phrase
-can only be frequent if both phrases that it overlaps are, so rare ones drop out early.
+counted by direct addressing, and all other pairs as a sorted list. Pairs get numbers by frequency in turn and
+replace the words, so that counting pairs again gives phrases of three words, and then of four.
 
-Texts are handled in chunks of a few megabytes. A chunk learns the numbers of its own pairs by a join, so no table
-of all words or phrases is sent to every task.
+This happens in chunks of some megabytes of text. Each deals its counts to shares by a hash, and a share
+adds up the counts of all chunks. A chunk learns the numbers of its
+own words by a join, so no table of all words is sent to every task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +25,16 @@ from touchline.llm.ranks import ranked
 from touchline.llm.staging import staged
 from touchline.operators.ranking import top_n_per_group
 
-CHUNK_BYTES = 4 << 20
-HELD_BYTES = 16 << 20
-# The number of a word or phrase that is not frequent, and of a mark between pieces. Each length and language may
-# have as many frequent phrases.
+LONGEST = 4
+CHUNK_BYTES = 8 << 20
+SHARE_PHRASES = 2_000_000
+# The number of a word that is not frequent, and of a mark between pieces. There may be as many frequent words.
 NONE = np.uint32(0xFFFFFFFF)
 TILE_BITS, TILES = 10, 8
 MARKS = b".,;:!?\n\x0b\x0c\r"
 _UPPER = bytes(range(65, 91))
 _PLAIN = bytes.maketrans(_UPPER + MARKS + b"\t", _UPPER.lower() + b"." * len(MARKS) + b" ")
 
-CHUNK = "chunk bigint, lang string, size bigint, codes binary"
-
 
 def _packed(codes: np.ndarray) -> bytes:
     return pa.compress(np.ascontiguousarray(codes, np.uint32).tobytes(), codec="zstd", asbytes=True)
@@ -83,98 +80,134 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             held.setdefault(lang, []).append(text.as_py().translate(_PLAIN))
             size += len(held[lang][-1])
-            if size >= HELD_BYTES:
+            if size >= CHUNK_BYTES:
                 yield from flushed()
                 held, size = {}, 0
     yield from flushed()
 
 
-def pair_keys(codes: np.ndarray) -> np.ndarray:
-    """Each number and the next one as one key."""
-    return (codes[:-1].astype(np.uint64) << np.uint64(32) | codes[1:]).view(np.int64)
-
-
-def count_pairs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the distinct pairs of neighbours without ``NONE``, and how often each occurs."""
-    full = (codes[:-1] != NONE) & (codes[1:] != NONE)
-    first, second, keys = codes[:-1][full], codes[1:][full], pair_keys(codes)[full]
-    corner = np.maximum(first, second) >> TILE_BITS < TILES
-    tiles = np.where(corner, (first >> TILE_BITS) * TILES + (second >> TILE_BITS), TILES * TILES)
-    cells, found, counts = 1 << 2 * TILE_BITS, [], []
+def rank_pairs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of neighbours without ``NONE``, most frequent first: their first and second numbers, and counts.
+    Also each position's pair as its place in that order, or ``NONE``."""
+    at = np.flatnonzero((codes[:-1] != NONE) & (codes[1:] != NONE))
+    first, second = codes[:-1][at].astype(np.int64), codes[1:][at].astype(np.int64)
+    tiles = np.where(np.maximum(first, second) < TILES << TILE_BITS,
+                     (first >> TILE_BITS) * TILES + (second >> TILE_BITS), TILES * TILES)
+    cells, mask, size = 1 << 2 * TILE_BITS, (1 << TILE_BITS) - 1, 0
+    pairs, counts, place = [], [], np.empty(len(at), np.int64)
+    sparse = np.ones(len(at), bool)
     for tile in np.flatnonzero(np.bincount(tiles, minlength=1)[:TILES * TILES] >= cells // 8):
-        own = tiles == tile
-        mask = (1 << TILE_BITS) - 1
-        table = np.bincount((first[own] & mask) << TILE_BITS | second[own] & mask, minlength=cells)
+        own = np.flatnonzero(tiles == tile)
+        cell = (first[own] & mask) << TILE_BITS | second[own] & mask
+        table = np.bincount(cell, minlength=cells)
         hit = np.flatnonzero(table)
-        row, column = (tile // TILES << TILE_BITS) + (hit >> TILE_BITS), (tile % TILES << TILE_BITS) + (hit & mask)
-        found.append(row << 32 | column)
+        pairs.append((tile // TILES << TILE_BITS) + (hit >> TILE_BITS) << 32 | (tile % TILES << TILE_BITS) + (hit & mask))
         counts.append(table[hit])
-        keys, first, second, tiles = keys[~own], first[~own], second[~own], tiles[~own]
-    rest = np.unique(keys, return_counts=True)
-    return np.concatenate([*found, rest[0]]), np.concatenate([*counts, rest[1]])
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            keys, counts = count_pairs(_unpacked(row["codes"], row["size"]))
-            yield pa.RecordBatch.from_pydict({
-                "chunk": pa.array(np.full(len(keys), row["chunk"])), "lang": pa.array([row["lang"]] * len(keys), pa.string()),
-                "key": pa.array(keys.astype(np.int64)), "n": pa.array(counts.astype(np.int64))})
-
-
-def _renumber(pairs: bool):
-    """Puts the numbers of a chunk's pairs, or at first of its words, in place of what it holds."""
-    return lambda chunk, numbers: _renumbered(chunk, numbers, pairs)
-
-
-def _renumbered(chunk: pa.Table, numbers: pa.Table, pairs: bool) -> pa.Table:
-    row = chunk.select(["chunk", "lang", "size", "codes"]).to_pylist()[0]
-    codes = _unpacked(row["codes"], row["size"])
-    keys = pair_keys(codes) if pairs else codes.astype(np.int64)
-    new = np.full(len(keys), NONE)
-    if len(numbers):
-        known, ids = (numbers[c].to_numpy() for c in ("key", "id"))
-        order = np.argsort(known)
-        known, ids = known[order], ids[order]
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        new = np.where(known[at] == keys, ids[at], NONE).astype(np.uint32)
-    return pa.table({"chunk": [row["chunk"]], "lang": pa.array([row["lang"]], pa.string()), "size": [len(new)],
-                     "codes": pa.array([_packed(new)], pa.binary())})
-
-
-def _numbered(held: DataFrame, key: str, min_count: int) -> DataFrame:
-    """``lang, key, f, id`` of what occurs ``min_count`` times in ``held(lang, key, n)``, numbered by frequency."""
-    frequent = held.groupBy("lang", key).agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
-    return staged(ranked(frequent, "lang", [F.desc("f"), F.col(key)]).select("lang", key, "f", F.col("at").alias("id")), "numbers")
-
-
-def frequent_phrases(docs: DataFrame, min_count: int, longest: int = 4) -> tuple[DataFrame, DataFrame]:
-    """``lang, phrase, words, f`` of all phrases of up to ``longest`` words that occur ``min_count`` times, and
+        table[hit] = np.arange(size, size + len(hit))
+        place[own], size, sparse[own] = table[cell], size + len(hit), False
+    rest, inverse, n = np.unique((first << 32 | second)[sparse], return_inverse=True, return_counts=True)
+    place[sparse] = inverse + size
+    pairs, counts = np.concatenate([*pairs, rest]), np.concatenate([*counts, n])
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order))
+    new = np.full(max(len(codes) - 1, 0), NONE)
+    new[at] = rank[place]
+    return pairs[order] >> 32, pairs[order] & 0xFFFFFFFF, counts[order], new
+
+
+def count_phrases(codes: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For two words up to ``longest``: the words' numbers of each distinct phrase, a row each, and its counts. A phrase is a
+    pair of shorter ones that overlap in all but one word."""
+    words = None
+    for _ in range(2, longest + 1):
+        first, second, counts, codes = rank_pairs(codes)
+        words = np.stack([first, second], 1) if words is None else np.column_stack([words[first], words[second, -1]])
+        yield words, counts
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers, compressed byte by byte from the lowest, as neighbours differ little in the higher bytes."""
+    return pa.compress(np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes(),
+                       codec="zstd", asbytes=True)
+
+
+def _values(planes: bytes, size: int) -> np.ndarray:
+    raw = np.frombuffer(pa.decompress(planes, 8 * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _dealt(shares: int):
+    """Counts the phrases of each chunk and deals them to ``shares`` lists by a hash. ``head`` and ``tail`` hold the numbers of
+    two words each; ``NONE`` stands for words that a shorter phrase lacks."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for codes, size in zip(batch.column(0), batch.column(1)):
+                for words, counts in count_phrases(_unpacked(codes.as_py(), size.as_py()), LONGEST):
+                    full = [words[:, i] if i < words.shape[1] else int(NONE) for i in range(LONGEST)]
+                    head, tail = full[0] << 32 | full[1], np.zeros(len(words), np.int64) + full[2] << 32 | full[3]
+                    mixed = (head.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ tail.view(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
+                    share = (mixed >> np.uint64(32)) % np.uint64(shares)
+                    order = np.argsort(share.astype(np.uint16 if shares < 1 << 16 else np.uint64), kind="stable")
+                    ends = np.cumsum(np.bincount(share[order].astype(np.int64), minlength=0))
+                    rows = [(k, order[a:b]) for k, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
+                    yield pa.RecordBatch.from_pydict({
+                        "share": pa.array([k for k, _ in rows], pa.int64()), "size": pa.array([len(own) for _, own in rows], pa.int64()),
+                        **{name: pa.array([_planes(column[own]) for _, own in rows], pa.binary())
+                           for name, column in (("head", head), ("tail", tail), ("n", counts))}})
+    return counted
+
+
+def _added_up(min_count: int):
+    """Sums the counts of equal phrases in one share and keeps the frequent ones."""
+    def added(share: pa.Table) -> pa.Table:
+        sizes = share["size"].to_pylist()
+        head, tail, n = (np.concatenate([_values(x.as_py(), size) for x, size in zip(share[c], sizes)]) for c in ("head", "tail", "n"))
+        order = np.lexsort((tail, head))
+        head, tail = head[order], tail[order]
+        starts = np.flatnonzero(np.concatenate([[True], (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])]))
+        f = np.add.reduceat(n[order], starts)
+        often = starts[f >= min_count]
+        return pa.table({"head": head[often], "tail": tail[often], "f": f[f >= min_count]})
+    return added
+
+
+def _with_numbers(chunk: pa.Table, numbers: pa.Table) -> pa.Table:
+    """A chunk with its words' numbers in place of their places in its vocabulary."""
+    codes = _unpacked(chunk["codes"][0].as_py(), chunk["size"][0].as_py())
+    known = np.full(int(codes[codes != NONE].max(initial=0)) + 2, NONE)
+    known[numbers["place"].to_numpy()] = numbers["id"].to_numpy()
+    codes = known[np.minimum(codes, len(known) - 1)]
+    return pa.table({"codes": pa.array([_packed(codes)], pa.binary()), "size": [len(codes)]})
+
+
+def frequent_phrases(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """``lang, phrase, words, f`` of all phrases of up to four words that occur ``min_count`` times, and
     ``lang, n``, the number of words of each language, from ``docs(lang, text)``."""
     chunks = staged(docs.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(
-        _chunks, f"{CHUNK}, words array<string>, counts array<bigint>"), "chunks")
-    held = chunks.select("chunk", "lang", "counts", F.posexplode("words").alias("key", "word")).select(
-        "chunk", "lang", F.col("key").cast("long").alias("key"), "word", F.get("counts", F.col("key")).alias("n")).where("n > 0")
+        _chunks, "chunk bigint, lang string, size bigint, codes binary, words array<string>, counts array<bigint>"), "chunks")
+    held = (chunks.select(F.col("chunk").alias("of"), "lang", "counts", F.posexplode("words").alias("place", "word"))
+            .withColumn("n", F.get("counts", F.col("place"))).where("n > 0").drop("counts"))
     totals = held.groupBy("lang").agg(F.sum("n").alias("n"))
-    numbers = _numbered(held, "word", min_count)
-    level = numbers.select("lang", "id", F.col("word").alias("phrase"), "f")
-    levels, name = [level], "word"
-    for words in range(2, longest + 1):
-        own = held.join(numbers.select("lang", name, "id"), ["lang", name]).select(F.col("chunk").alias("of"), "key", "id")
-        chunks = staged(chunks.groupBy("chunk").cogroup(own.groupBy("of")).applyInArrow(
-            _renumber(words > 2), CHUNK), "chunks")
-        held, name = staged(chunks.mapInArrow(_counted, "chunk bigint, lang string, key bigint, n bigint"), "pairs"), "key"
-        numbers = _numbered(held, "key", min_count)
-        first = level.select("lang", F.col("id").alias("a"), F.col("phrase").alias("head"))
-        last = level.select("lang", F.col("id").alias("b"), F.substring_index("phrase", " ", -1).alias("tail"))
-        level = staged(numbers.select("lang", "id", "f", F.shiftrightunsigned("key", 32).alias("a"),
-                                      F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("b"))
-                       .join(first, ["lang", "a"]).join(last, ["lang", "b"])
-                       .select("lang", "id", F.concat_ws(" ", "head", "tail").alias("phrase"), "f"), "phrases")
-        levels.append(level)
-    return reduce(DataFrame.unionByName, [x.select("lang", "phrase", F.lit(i + 1).alias("words"), "f")
-                                          for i, x in enumerate(levels)]), totals
+    frequent = held.groupBy("lang", "word").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
+    words = staged(ranked(frequent.withColumn("all", F.lit("")), "all", [F.desc("f"), F.col("lang"), F.col("word")])
+                   .select("lang", "word", "f", F.col("at").alias("id")), "words")
+    numbers = held.join(words, ["lang", "word"]).select("of", "place", "id")
+    numbered = staged(chunks.select("chunk", "size", "codes").groupBy("chunk").cogroup(numbers.groupBy("of")).applyInArrow(
+        _with_numbers, "codes binary, size bigint"), "numbered")
+    # As many shares as keep each at a few million phrases, whatever the size of the corpus.
+    shares = 1 + (LONGEST - 1) * (numbered.agg(F.sum("size")).first()[0] or 0) // SHARE_PHRASES
+    found = staged(numbered.mapInArrow(_dealt(shares), "share bigint, size bigint, head binary, tail binary, n binary")
+                   .groupBy("share").applyInArrow(_added_up(min_count), "head bigint, tail bigint, f bigint"), "found")
+    low = F.lit(0xFFFFFFFF)
+    phrases = found.select("f", *[x.alias(f"w{i}") for i, x in enumerate(
+        y for c in ("head", "tail") for y in (F.shiftrightunsigned(c, 32), F.col(c).bitwiseAND(low)))])
+    for i in range(LONGEST):
+        word = words.select(F.col("id").alias(f"w{i}"), F.col("word").alias(f"word{i}"), *(["lang"] if i == 0 else []))
+        phrases = phrases.join(word, f"w{i}", "left")
+    phrases = phrases.select("lang", F.concat_ws(" ", *[f"word{i}" for i in range(LONGEST)]).alias("phrase"), "f",
+                             sum((F.col(f"w{i}") != low).cast("int") for i in range(LONGEST)).alias("words"))
+    return staged(phrases.unionByName(words.select("lang", F.col("word").alias("phrase"), "f", F.lit(1).alias("words"))), "phrases"), totals
 
 
 def collocations(docs: DataFrame, min_count: int = 30, covered_percent: int = 80, most: int = 2000) -> DataFrame:
