@@ -10,6 +10,7 @@ from touchline import jobs
 from touchline.plans import cleaning, raw_reports, warehouse
 from touchline.plans.matches import batch_matches
 from touchline.sources.tables import FIXTURE_ROWS_SCHEMA, FIXTURES_SCHEMA, TEAM_RESULTS_SCHEMA, Warehouse
+from touchline.store import WarehouseStore
 
 RAW = {
     "league_table_from_raw": raw_reports.LEAGUE_TABLE_FROM_RAW_SQL,
@@ -87,8 +88,9 @@ def test_invariants_flag_broken_matches(spark):
 
 def test_second_load_adds_nothing(spark, folder, tmp_path):
     raw_f, raw_s = jobs._raw_fixtures(spark, folder), jobs._raw_squads(spark, folder)
-    first = jobs.load_warehouse(spark, raw_f, raw_s, Warehouse(spark, folder), str(tmp_path / "w"))
-    w1 = jobs._Snapshot(spark, first)
+    store = WarehouseStore(spark, str(tmp_path / "w"), Warehouse(spark, folder))
+    assert store.load(raw_f, raw_s) == 1
+    w1 = store.current()
     gold = cleaning.gold_fixtures_full(raw_f)
     squad = cleaning.gold_player_stats_full(raw_s)
     assert warehouse.load_teams(gold, squad, w1.teams, w1.competitions, w1.seasons).where("is_new").count() == 0
@@ -99,9 +101,11 @@ def test_second_load_adds_nothing(spark, folder, tmp_path):
     assert batch_matches(gold).select(*pair).join(held, ["match_date", "a", "b"], "left_anti").count() == 0
     assert warehouse.load_competitions_seasons(gold, w1.competitions, w1.seasons).where("is_new").count() == 0
     assert warehouse.load_player_stats(squad, w1.players, w1.player_stats, w1.teams, w1.seasons).where("changed").count() == 0
-    second = jobs.load_warehouse(spark, raw_f, raw_s, Warehouse(spark, folder), str(tmp_path / "w"))
-    w2 = jobs._Snapshot(spark, second)
-    for name in first:
+    assert store.load(raw_f, raw_s) == 1  # no new file
+    again = F.col("scraped_at") + F.expr("INTERVAL 1 SECOND")  # the same lines, scraped again
+    assert store.load(raw_f.withColumn("scraped_at", again), raw_s.withColumn("scraped_at", again)) == 2
+    w2 = store.current()
+    for name in warehouse.WAREHOUSE_KEYS:
         a = sorted(map(tuple, getattr(w1, name).collect()), key=repr)
         b = sorted(map(tuple, getattr(w2, name).collect()), key=repr)
         assert a == b, name
@@ -160,12 +164,14 @@ def test_swapped_sides_add_no_match(spark, data_root, tmp_path):
         line(m.away_team, m.home_team, "Home", "7", "2", "W", date=str(m.match_date), comp=m.competition)],
         FIXTURE_ROWS_SCHEMA)
     squads = jobs._raw_squads(spark, str(data_root / "sf0.001")).limit(0)
-    after = jobs._Snapshot(spark, jobs.load_warehouse(spark, raw, squads, w, str(tmp_path / "w")))
+    store = WarehouseStore(spark, str(tmp_path / "w"), w)
+    store.load(raw, squads)
+    after = store.current()
     assert after.fixtures.count() == w.fixtures.count()
     rows = {r.team_id: (r.goals_for, r.outcome) for r in after.team_results.where(F.col("match_id") == m.match_id).collect()}
     assert rows == {m.home_team_id: (2, "Défaite"), m.away_team_id: (7, "Victoire")}
-    again = jobs.load_warehouse(spark, raw.limit(0), squads, w, str(tmp_path / "w"))
-    assert jobs._Snapshot(spark, again).team_results.exceptAll(after.team_results).isEmpty()
+    store.load(raw.limit(0), squads)
+    assert store.current().team_results.exceptAll(after.team_results).isEmpty()
 
 
 def test_load_counts(spark, data_root, tmp_path):
@@ -175,3 +181,59 @@ def test_load_counts(spark, data_root, tmp_path):
     assert first["team_results"].inserted == 2 * first["fixtures"].inserted > 0
     second = {r.relation: r for r in jobs.warehouse_load(spark, folder, root).collect()}
     assert all(r.inserted == 0 and r.stored == first[name].total for name, r in second.items())
+
+
+def relations(w):
+    return {name: sorted(map(tuple, getattr(w, name).collect()), key=repr) for name in warehouse.WAREHOUSE_KEYS}
+
+
+def test_stopped_load_goes_on_without_repeating_a_file(spark, data_root, tmp_path, monkeypatch):
+    folder = str(data_root / "sf0.001")
+    raw_f, raw_s = jobs._raw_fixtures(spark, folder), jobs._raw_squads(spark, folder)
+    whole = WarehouseStore(spark, str(tmp_path / "whole"), Warehouse(spark, folder))
+    whole.load(raw_f, raw_s)
+    store = WarehouseStore(spark, str(tmp_path / "stopped"), Warehouse(spark, folder))
+    per_step = raw_f.select(*cleaning.FILE_KEY).distinct().count() // 2 + 1
+    enter, done = WarehouseStore._enter, []
+
+    def stop_at_second(self, *args):
+        if done:
+            raise InterruptedError  # a made-up stop between a step's data and its entry in the log
+        done.append(args)
+        enter(self, *args)
+
+    monkeypatch.setattr(WarehouseStore, "_enter", stop_at_second)
+    with pytest.raises(InterruptedError):
+        store.load(raw_f, raw_s, files_per_step=per_step)
+    monkeypatch.setattr(WarehouseStore, "_enter", enter)
+    landed = sorted(map(tuple, store.files().collect()))
+    assert landed and store.last_version() == 0
+    monkeypatch.setattr(WarehouseStore, "_merge", lambda *args: (_ for _ in ()).throw(InterruptedError()))
+    with pytest.raises(InterruptedError):
+        store.load(raw_f, raw_s, files_per_step=per_step)
+    monkeypatch.undo()
+    assert store.load(raw_f, raw_s) == 1
+    files = sorted(map(tuple, store.files().collect()))
+    assert set(landed) < set(files) and len({f[:3] for f in files}) == len(files)
+    assert relations(store.current()) == relations(whole.current())
+
+
+def test_a_load_writes_only_the_seasons_it_touches(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.001")
+    raw_f, raw_s = jobs._raw_fixtures(spark, folder), jobs._raw_squads(spark, folder)
+    latest = F.col("source_file").contains("2024-2025")
+    store = WarehouseStore(spark, str(tmp_path / "w"), Warehouse(spark, folder))
+    store.load(raw_f.where(~latest), raw_s.where(~latest))
+    assert store.load(raw_f.where(latest), raw_s.where(latest)) == 2
+    season = store.current().seasons.where(F.col("season") == "2024-2025").first().season_id
+    held = store._held()[1]
+    for name in ("fixtures", "team_results", "players", "player_stats"):
+        assert {part for part, version in held[name].items() if version == 2} == {season, -1}
+    # An older scrape that arrives late changes nothing.
+    rows = raw_f.where(latest).withColumn("scraped_at", F.lit("2001-01-01").cast("timestamp")).withColumn("gf", F.lit("99"))
+    before = relations(store.current())
+    assert store.load(rows, raw_s.limit(0)) == 3
+    assert relations(store.current()) == before
+    whole = WarehouseStore(spark, str(tmp_path / "whole"), Warehouse(spark, folder))
+    whole.load(raw_f, raw_s)
+    assert before == relations(whole.current())

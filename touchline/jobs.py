@@ -12,14 +12,15 @@ from collections.abc import Sequence
 import hashlib
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.plans import cleaning, features, identity, pages, prediction, raw_reports, reports, warehouse
+from touchline.plans import (cleaning, dashboards, features, history, identity, pages, prediction, ratings, raw_reports, reports,
+                             warehouse)
 from touchline.plans import refresh as refresh_plans
 from touchline.session import new_run_id, work_path
+from touchline.store import KINDS, WarehouseStore
 from touchline.sources import sinks
 from touchline.streaming import ingest
 from touchline.sources.tables import FIXTURE_ROWS_SCHEMA, SQUAD_ROWS_SCHEMA, Warehouse, read_table, spread
@@ -396,78 +397,16 @@ def pre_match_features(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ whole load
 
-class _Snapshot:
-    """The seven relations of a written warehouse snapshot."""
-
-    def __init__(self, spark: SparkSession, paths: dict[str, str]):
-        self._spark, self._paths = spark, paths
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        from touchline.sources.tables import SCHEMAS
-        return self._spark.read.schema(SCHEMAS[name]).parquet(self._paths[name])
-
-
-def last_load(spark: SparkSession, root: str) -> int | None:
-    """Number of the newest complete snapshot below ``root``; interrupted loads don't count."""
-    try:
-        return spark.read.parquet(f"{root}/complete").agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return None
-
-
-def snapshot(spark: SparkSession, root: str, version: int) -> _Snapshot:
-    return _Snapshot(spark, {name: f"{root}/{name}/v={version}" for name in warehouse.WAREHOUSE_KEYS})
-
-
-def load_warehouse(spark: SparkSession, raw_fixtures: DataFrame, raw_squads: DataFrame, stored,
-                   root: str, gold: tuple[DataFrame, DataFrame] | None = None) -> dict[str, str]:
-    """Load raw scrapes into the warehouse below ``root`` and return each relation's new folder.
-
-    The batch is merged into the last complete snapshot, or into ``stored`` if there is none.
-    The seven relations are written and checked, and only then is the snapshot marked complete:
-    a load that was interrupted or broke an invariant leaves the last snapshot in
-    force, and the next one writes over what it left. Lines of files that hold a line without a
-    valid date are also kept in a quarantine table.
-
-    The combined tiers feed all relations, so they are written once and read back.
-    ``gold`` passes already written (fixtures, squad) tiers of the same lines."""
-    last = last_load(spark, root)
-    version = (last or 0) + 1
-    stored = stored if last is None else snapshot(spark, root, last)
-    bad_files = cleaning.isolate_bad_files(raw_fixtures).select(*cleaning.FILE_KEY)
-    sinks.write_parquet(raw_fixtures.join(bad_files, cleaning.FILE_KEY, "left_semi"),
-                        f"{root}/quarantine/v={version}")
-    if gold is None:
-        fix_path, squad_path = f"{root}/gold/fixtures/v={version}", f"{root}/gold/standard_stats/v={version}"
-        sinks.write_parquet(cleaning.gold_fixtures_full(raw_fixtures), fix_path)
-        sinks.write_parquet(cleaning.gold_player_stats_full(raw_squads), squad_path)
-        gold = (spark.read.parquet(fix_path), spark.read.parquet(squad_path))
-    merged = warehouse.merge_warehouse(*gold, stored)
-    paths = {name: sinks.write_snapshot(df, f"{root}/{name}", str(version)) for name, df in merged.items()}
-    written = _Snapshot(spark, paths)
-    for name, keys in warehouse.WAREHOUSE_KEYS.items():
-        for k in keys:
-            sinks.assert_unique(getattr(written, name), k, name)
-    broken = warehouse.warehouse_invariants(written.fixtures, written.team_results).limit(5).collect()
-    if broken:
-        raise ValueError(f"loaded warehouse breaks invariants: {[tuple(r) for r in broken]}")
-    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{root}/complete")
-    return paths
-
-
 def warehouse_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load the stored raw scrapes into the warehouse; returns the rows each relation had before,
     those inserted and those it has now.
 
-    With ``root`` the load builds on the last one there; without, it starts from the
-    warehouse stored in ``folder``."""
-    root = root or output_root(spark, folder, "warehouse", new_run_id())
-    last = last_load(spark, root)
-    before = Warehouse(spark, folder) if last is None else snapshot(spark, root, last)
-    after = _Snapshot(spark, load_warehouse(spark, _raw_fixtures(spark, folder), _raw_squads(spark, folder),
-                                            Warehouse(spark, folder), root))
+    With ``root`` the load builds on the last one there, and finishes one that was interrupted; without, it starts
+    from the warehouse stored in ``folder``."""
+    store = WarehouseStore(spark, root or output_root(spark, folder, "warehouse", new_run_id()), Warehouse(spark, folder))
+    before = store.current()
+    store.load(_raw_fixtures(spark, folder), _raw_squads(spark, folder))
+    after = store.current()
     counts = [getattr(w, name).select(F.lit(name).alias("relation"), F.lit(new).alias("new"))
               for name in warehouse.WAREHOUSE_KEYS for w, new in ((before, False), (after, True))]
     stored, total = (F.count_if(c).cast("long") for c in (~F.col("new"), F.col("new")))
@@ -502,13 +441,12 @@ def refresh(spark: SparkSession, raw_fixtures: DataFrame, raw_squads: DataFrame,
     keep("silver/fixtures", cleaning.silver_fixtures(cleaning.loadable_fixture_lines(fx_bronze))
          .withColumn("season", cleaning.season_of_path("source_file")), ["season"])
     keep("silver/standard_stats", cleaning.silver_player_stats(sq_bronze), ["season"])
-    keep("gold/fixtures", cleaning.gold_fixtures_full(cleaning.loadable_fixture_lines(fx_bronze)))
-    keep("gold/standard_stats", cleaning.gold_player_stats_full(sq_bronze))
-    gold = (spark.read.parquet(written["gold/fixtures"]), spark.read.parquet(written["gold/standard_stats"]))
-    paths = load_warehouse(spark, fx_bronze, sq_bronze, stored, f"{root}/warehouse", gold)
-    written.update({f"warehouse/{k}": v for k, v in paths.items()})
-    snap = _Snapshot(spark, paths)
-    table = reports.league_table(snap.team_results, snap.teams)
+    store = WarehouseStore(spark, f"{root}/warehouse", stored)
+    version = store.load(fx_bronze, sq_bronze, leave_bad_files=True)
+    for kind in KINDS:
+        written[f"gold/{kind}"] = f"{root}/warehouse/combined/{kind}/v={version}"
+    written.update({f"warehouse/{name}": f"{root}/warehouse/{name}/v={version}" for name in warehouse.WAREHOUSE_KEYS})
+    table = reports.league_table(store.current().team_results, store.current().teams)
     written["exports/league_table_csv"] = sinks.export_csv(table, f"{root}/exports/league_table_csv")
     parts = []
     for name, path in written.items():
@@ -564,3 +502,24 @@ def discipline_per_season(spark: SparkSession, folder: str) -> DataFrame:
 def form_table(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     w = Warehouse(spark, folder)
     return reports.form_table(w.team_results, w.fixtures, w.teams, w.competitions, w.seasons, as_of)
+
+
+def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating, adjusted for opponents, of every club and season."""
+    w = Warehouse(spark, folder)
+    return ratings.team_strength_ratings(w.fixtures, w.team_results, w.teams, w.seasons)
+
+
+def replay_scrape_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the stored fixture lines month by month; returns the audit of every load. With ``root`` it goes on after
+    the last month loaded there."""
+    root = root or output_root(spark, folder, "history", new_run_id())
+    return history.ScrapeHistory(spark, root).replay(read_table(spark, folder, "fixture_rows"))
+
+
+def publish_dashboards(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write every report of every league and nationality as CSV; returns their ranked figures."""
+    w = Warehouse(spark, folder)
+    every = dashboards.all_reports(w.competitions, w.teams, w.players, w.player_stats, w.team_results)
+    dashboards.write_reports(every, root or output_root(spark, folder, "dashboards"))
+    return dashboards.report_values(every)

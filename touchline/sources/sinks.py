@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.text import slugify
@@ -25,13 +25,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     w.parquet(path)
 
 
-def write_snapshot(df: DataFrame, root: str, version: str) -> str:
-    """Write ``df`` as snapshot ``version`` below ``root``; returns its folder."""
-    path = f"{root.rstrip('/')}/v={version}"
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def assert_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
     """Fail when a key appears twice (e.g. a hashed surrogate id collides)."""
     dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
@@ -51,6 +44,14 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     return path
 
 
+def write_csv_folders(df: DataFrame, path: str, by: Sequence[str], order: Sequence[Column]) -> None:
+    """One CSV file with a header for each value of ``by``, in a folder named for it, rows in ``order``. Only for
+    tables whose rows per value are few, such as reports."""
+    (df.repartition(*by).sortWithinPartitions(*by, *order).write.mode("overwrite").partitionBy(*by)
+     .option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read back a CSV written by ``export_csv``."""
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
