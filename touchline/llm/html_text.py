@@ -7,9 +7,9 @@ A threshold at the ratios' standard deviation separates them. The region that ho
 nearly all dense lines is the article, and all its blocks are returned, short ones
 too. If no tag says that the region is the article, text beside it is also returned, other than links.
 
-Menus, scripts and the like never count. Forms, and elements that a class, id or role calls a notice, an
+Menus, scripts and the like never count. Forms, and containers that a class, id or role calls a notice, an
 advert or a comment section, may as well be wrappers around the article. They count if they hold nearly
-all the running text that is not in other such elements.
+all the running text that is not in other such elements. Headings and paragraphs always count, whatever they are called.
 """
 
 from __future__ import annotations
@@ -32,13 +32,20 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 # Elements that hold no article text.
 LEFT_OUT = frozenset("""aside audio button canvas datalist dialog footer head header iframe menu nav noscript
 object script search select style svg template textarea title video""".split())
-# Elements that hold none, or wrap the whole article, say so by a class, id or role.
+# Containers that hold none, or wrap the whole article, say so by a class, id or role. A name counts if it consists of these
+# words, with or without general ones: site-header and comments-area do, related-work and has-sidebar don't.
 LEFT_OUT_NAMES = frozenset("""ad ads adsense advert advertisement advertising adverts alert banner breadcrumb
 breadcrumbs comment comments commentlist complementary consent contentinfo cookie cookies disqus footer gdpr header
 masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related search share sharing
 sidebar social sponsor sponsored subscribe toolbar widget""".split())
+GENERAL_NAMES = frozenset("""area bar block bottom box container inner left list main page panel post reader right section
+site top user wrapper""".split())
+# These are left out for their id too. Another single word as id may come from a heading, so inside an article running text
+# outweighs it.
+COMMENT_NAMES = frozenset("comment comments commentlist disqus".split())
+CONTAINERS = frozenset("article center dd details div dl dt fieldset li main ol section table tbody td tr ul".split())
 REGIONS = frozenset("article body div html main section table tbody td tr".split())
-_NAME_PARTS = re.compile(r"[a-z]+")
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _UNFINISHED_TAG = re.compile(r"<[A-Za-z/!?][^<>]*$")
 SIGMA = 1.0
 SHARE = 0.9
@@ -47,12 +54,24 @@ WRAPPER_SHARE = 0.8
 LEAST_SHARE = 0.1
 
 
+def _left_out_names(value: str) -> set[str]:
+    """The words for which one of the names in a class, id or role marks its element."""
+    found = set()
+    for name in value.split():
+        parts = {p.lower() for p in _NAME_PARTS.findall(name) if not p.isdigit()}
+        if name.lower() in LEFT_OUT_NAMES:
+            found.add(name.lower())
+        elif parts <= LEFT_OUT_NAMES | GENERAL_NAMES:
+            found |= parts & LEFT_OUT_NAMES
+    return found
+
+
 class _Mark:
     """An element that may hold no article text: its running text with and without that of marked elements
     inside, and signs of an article."""
 
-    def __init__(self, parent: _Mark | None, is_article: bool):
-        self.parent, self.inside = parent, []
+    def __init__(self, parent: _Mark | None, is_article: bool, is_doubtful: bool = False):
+        self.parent, self.inside, self.is_doubtful = parent, [], is_doubtful
         self.own = self.whole = self.linked = 0
         self.has_title, self.is_article, self.counts = False, is_article, parent is None
         if parent is not None:
@@ -77,7 +96,8 @@ def _judge(marks: list[_Mark]) -> None:
     heapq.heapify(heap)
     while heap:
         mark = marks[heapq.heappop(heap)[-1]]
-        if (mark.whole >= max(1, LEAST_SHARE * page.whole, mark.linked)
+        if mark.is_doubtful and mark.whole > 2 * mark.linked or (
+                mark.whole >= max(1, LEAST_SHARE * page.whole, mark.linked)
                 and mark.whole >= WRAPPER_SHARE * (mark.whole + plain)):
             mark.counts = True
             plain += mark.own
@@ -115,10 +135,16 @@ class _Lines(HTMLParser):
             return
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self._close()
+        if tag in BLOCKS and any(t == "button" for t, *_ in self.open):
+            self.handle_endtag("button")  # never closed, as no block stands in a button
         out = tag in LEFT_OUT
-        marked = tag == "form" or any(
-            value and name in ("class", "id", "role") and not LEFT_OUT_NAMES.isdisjoint(
-                _NAME_PARTS.findall(value.lower())) for name, value in attrs) and tag not in ("body", "html")
+        in_article = any(t in ("article", "main") for t, *_ in self.open)
+        names = {name: _left_out_names(value) for name, value in attrs if value and name in ("class", "id", "role")
+                 } if tag in CONTAINERS or tag == "form" else {}
+        marked = tag == "form" or any(names.values())
+        by_id = names.get("id", set())
+        doubtful = (in_article and tag != "form" and not names.get("class") and not names.get("role")
+                    and len(by_id) == 1 and by_id.isdisjoint(COMMENT_NAMES))
         if tag == "header" and not self.hidden and any(t == "article" for t, *_ in self.open):
             out = marked = False  # an article's own header holds its title
         self.open.append((tag, self.region, out, self.mark))
@@ -126,7 +152,7 @@ class _Lines(HTMLParser):
         self.links += tag == "a"
         self.titles += tag == "h1"
         if marked and not self.hidden:
-            self.mark = _Mark(self.mark, tag in ("article", "main"))
+            self.mark = _Mark(self.mark, tag in ("article", "main"), doubtful)
             self.marks.append(self.mark)
         if tag in REGIONS:
             self.region = [self.region, tag]
