@@ -3,10 +3,10 @@
 A document belongs to every domain to some degree: a classifier fitted on labelled documents
 gives the posterior of each. Rates are non-negative, one per document, and their expected
 token totals per domain should match the targets. That is a least-squares problem, solved by
-projected gradient: in each round every document's rate is moved along the gradient,
-cut at zero, and the totals are summed up again by Spark. As all documents share the
-domains' residuals, a rate is a function of the posteriors and one number per domain. Steps are
-scaled by how the domains overlap in the documents still in the mix, so few rounds suffice.
+projected gradient: each step moves every document's rate along the gradient and cuts it at zero, and
+Spark sums up the totals again. Steps are scaled by how the domains overlap in the documents that are still
+in the mix, and several lengths are tried in one pass, so about ten steps suffice. A rate follows from the posteriors
+and the steps so far, so none is stored.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ DOMAINS = ("good", "poor", "toxic")
 # Shares of the mix's tokens: no more poor text than its natural part, hardly any toxic text.
 TARGETS = {"good": 0.95, "poor": 0.049, "toxic": 0.001}
 FEATURES = 1 << 14
+STEP_LENGTHS = [2.0 ** k for k in range(-8, 4)]
 
 _UPPER = bytes(range(65, 91))
 _SYMBOLS = b"#*$%&|<>!"
@@ -68,7 +69,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000)
     try:
         if labelled.select("label").distinct().count() < 2:
             return None
-        model = LogisticRegression(family="multinomial", regParam=0.002, maxIter=40).fit(labelled)
+        model = LogisticRegression(family="multinomial", regParam=0.0005, maxIter=60).fit(labelled)
     finally:
         labelled.unpersist()
     return model.coefficientMatrix.toArray().T.copy(), model.interceptVector.toArray()
@@ -92,53 +93,52 @@ def posteriors(docs: DataFrame, weights: np.ndarray, intercepts: np.ndarray) ->
     return docs.mapInArrow(scored, "doc_id bigint, n_tokens bigint, " + ", ".join(f"{n} double" for n in names[2:]))
 
 
-def rate_of(posteriors: list[Column], pull: np.ndarray) -> Column:
-    """A document's rate, given how strongly each domain pulls."""
-    moved = F.lit(1.0)
-    for p, strength in zip(posteriors, pull):
-        moved = moved + p * float(strength)
-    return F.greatest(moved, F.lit(0.0))
+def rate_of(posteriors: list[Column], steps: list[np.ndarray]) -> Column:
+    """A document's rate after some steps from 1: each adds a share of every domain's change, and cuts at zero."""
+    rate = F.lit(1.0)
+    for step in steps:
+        rate = F.greatest(rate + sum(p * float(change) for p, change in zip(posteriors, step)), F.lit(0.0))
+    return rate
 
 
-def fit_rates(members: DataFrame, domains: list[str], weights: np.ndarray, ridge: float = 0.01,
-              tolerance: float = 1e-3) -> np.ndarray:
-    """Pull of each domain for which the expected totals of ``members(n_tokens, <domains>)`` match.
+def fit_rates(members: DataFrame, domains: list[str], weights: np.ndarray, tolerance: float = 1e-3,
+              most_steps: int = 60) -> list[np.ndarray]:
+    """Steps to rates for which the expected totals of ``members(n_tokens, <domains>)`` have the shares ``weights``.
 
-    The mix is as large as needed for the first domain to keep all its tokens. ``ridge``
-    draws the rates to 1, which decides between rates that match equally well.
+    The mix is as large as needed for the first domain to keep all its tokens. The fit ends when every total is within
+    ``tolerance`` of its target, or with the best rates found if the documents can't give the targets.
     """
-    ps = [F.col(d) for d in domains]
-    size = len(ps)
-
-    def sums(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Half the squared rates, the domains' totals, and their overlap in documents that the mix takes."""
-        rate = rate_of(ps, pull)
-        taken = F.when(rate > 0, F.col("n_tokens")).otherwise(0)
-        row = members.agg(F.sum(F.col("n_tokens") * rate * rate) / 2, *[F.sum(F.col("n_tokens") * p * rate) for p in ps],
-                          *[F.sum(taken * p * q) for p in ps for q in ps]).first()
-        found = np.array([x or 0.0 for x in row])
-        return found[0], found[1:size + 1], found[size + 1:].reshape(size, size)
-
-    pull = np.zeros(size)
-    squares, totals, overlap = sums(pull)
-    if not totals[0]:
-        return pull
-    target = weights / weights[0] * totals[0]
-    hold = ridge * overlap + 1e-9 * np.trace(overlap) * np.eye(size)
-    loss = squares
-    while True:
-        slope = totals - target + hold @ pull
-        change = -np.linalg.solve(overlap + hold, slope)
-        while np.abs(change).max() >= tolerance:
-            moved = pull + change
-            squares, totals, overlap = sums(moved)
-            moved_loss = squares - target @ moved + moved @ hold @ moved / 2
-            if moved_loss < loss:
-                break
-            change = change / 2
-        else:
-            return pull
-        pull, loss = moved, moved_loss
+    size = len(domains)
+    n, ps = F.col("n_tokens"), [F.col(d) for d in domains]
+
+    def totals(rate: Column) -> list[Column]:
+        return [F.sum(n * p * rate) for p in ps]
+
+    steps: list[np.ndarray] = []
+    best: tuple[float, list[np.ndarray]] = (np.inf, [])
+    target = None
+    while len(steps) <= most_steps:
+        rated = members.withColumn("rate", rate_of(ps, steps))
+        taken = F.when(F.col("rate") > 0, n).otherwise(0)
+        found = np.array([x or 0.0 for x in rated.agg(
+            *totals(F.col("rate")), *[F.sum(taken * p * q) for p in ps for q in ps]).first()])
+        now, overlap = found[:size], found[size:].reshape(size, size)
+        if target is None:
+            if not now[0]:
+                return []
+            target = weights / weights[0] * now[0]
+            scale = np.maximum(target, 1e-4 * target.sum())
+        missed = np.abs((now - target) / scale).max()
+        best = min(best, (missed, list(steps)), key=lambda x: x[0])
+        if missed <= tolerance:
+            break
+        change = -np.linalg.solve(overlap + 1e-9 * (np.trace(overlap) + 1) * np.eye(size), now - target)
+        moved = sum(p * float(c) for p, c in zip(ps, change))
+        sums = rated.withColumn("move", moved).agg(*[
+            total for length in STEP_LENGTHS for total in totals(F.greatest(F.col("rate") + F.col("move") * length, F.lit(0.0)))]).first()
+        errors = (np.array(sums, float).reshape(-1, size) - target) / scale
+        steps.append(STEP_LENGTHS[int((errors ** 2).sum(axis=1).argmin())] * change)
+    return best[1]
 
 
 def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None,
@@ -157,7 +157,7 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     names = [f"p_{d}" for d in DOMAINS]
     model = fit_domains(docs, labels, most_labelled)
     members = staged(posteriors(docs, *(model or (np.zeros((FEATURES, 1)), np.zeros(1)))), "posteriors")
-    pull = fit_rates(members, names, np.array([targets[d] for d in DOMAINS])) if model else np.zeros(len(names))
+    steps = fit_rates(members, names, np.array([targets[d] for d in DOMAINS])) if model else []
     draw = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) / float(1 << 30)
-    return (members.withColumn("rate", rate_of([F.col(n) for n in names], pull))
+    return (members.withColumn("rate", rate_of([F.col(n) for n in names], steps))
             .withColumn("copies", (F.floor("rate") + (draw < F.col("rate") % 1).cast("int")).cast("int")))
