@@ -124,3 +124,26 @@ def test_league_table_csv_round_trip(spark, tmp_path):
     text = open(files[0], encoding="utf-8").read()
     assert text.splitlines()[0] == ",".join(reports.STANDINGS_COLUMNS)
     assert '"Team ""A"", Ltd"' in text
+
+
+def test_components_split_a_hot_node(spark):
+    """A node with nine tenths of all links: the join of links and minima is split over tasks."""
+    from touchline.operators import components
+    links = [(1, i) for i in range(2, 18_002)] + [(20_000 + 2 * i, 20_001 + 2 * i) for i in range(2000)]
+    edges = spark.createDataFrame(links, "src bigint, dst bigint")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = components._with_least(edges.repartition(8))
+        assert joined.where("src = 1").count() == 18_000
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    found = {r.node: r.component for r in components.connected_components(None, edges).collect()}
+    assert all(found[b] == found[a] == a for a, b in links)

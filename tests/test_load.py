@@ -237,3 +237,15 @@ def test_a_load_writes_only_the_seasons_it_touches(spark, data_root, tmp_path):
     whole = WarehouseStore(spark, str(tmp_path / "whole"), Warehouse(spark, folder))
     whole.load(raw_f, raw_s)
     assert before == relations(whole.current())
+
+
+def test_one_result_per_date_and_names(spark):
+    """Invented views that give two matches of the same names on a day: one view lacks its venue."""
+    raw = spark.createDataFrame([
+        line("Zeta", "Alpha", "Home", "3", "1", "W"), line("Alpha", "Zeta", None, "9", "9", "D"),
+        line("Same", "Same", "Home", "2", "0", "W", date="2020-10-05")], FIXTURE_ROWS_SCHEMA)
+    none = (spark.createDataFrame([], FIXTURES_SCHEMA), spark.createDataFrame([], TEAM_RESULTS_SCHEMA),
+            spark.createDataFrame([], "team_id bigint, team string"))
+    got = {(r.team, r.opponent): (r.goals_for, r.goals_against, r.changed)
+           for r in warehouse.load_results(cleaning.gold_fixtures_full(raw), *none).collect()}
+    assert got == {("Zeta", "Alpha"): (3, 1, True), ("Alpha", "Zeta"): (1, 3, True), ("Same", "Same"): (2, 0, True)}

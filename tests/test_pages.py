@@ -154,3 +154,15 @@ def test_long_tables_come_in_bounded_batches(spark):
     stored = spark.createDataFrame([(1, "u", dt.datetime(2025, 7, 1), f"<table>{rows}</table>")], SITE_PAGES_SCHEMA)
     got = pages.extract_html_tables(stored).orderBy("row_idx").select(F.col("cells")[0].cast("int")).collect()
     assert [r[0] for r in got] == list(range(html_tables.BATCH_ROWS * 2 + 1))
+
+
+def test_team_files_are_named_for_their_team(spark, tmp_path):
+    import csv
+    from touchline.sources import sinks
+    _, stats, _ = pages.team_page_rows(site(spark), ORIGIN)
+    sinks.write_per_team_files(stats, "standard_stats", str(tmp_path))
+    files = {p.name: list(csv.DictReader(p.open(encoding="utf-8"))) for p in tmp_path.glob("*_standard_stats.csv") if p.is_file()}
+    assert {name: len(rows) for name, rows in files.items()} == {"Ørsta__Co_standard_stats.csv": 2, "Beta_Town_standard_stats.csv": 4}
+    assert [int(r["row_idx"]) for r in files["Ørsta__Co_standard_stats.csv"]] == [0, 1]
+    together = spark.read.option("header", True).csv(str(tmp_path / "all_teams_standard_stats.csv"))
+    assert together.count() == stats.count() == 6

@@ -21,7 +21,7 @@ from touchline.plans import (cleaning, dashboards, features, history, identity,
 from touchline.plans import refresh as refresh_plans
 from touchline.session import new_run_id, work_path
 from touchline.store import KINDS, WarehouseStore
-from touchline.sources import sinks
+from touchline.sources import csv_tree, sinks
 from touchline.streaming import ingest
 from touchline.sources.tables import FIXTURE_ROWS_SCHEMA, SQUAD_ROWS_SCHEMA, Warehouse, read_table, spread
 
@@ -348,10 +348,10 @@ def export_league_table_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_per_team_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write extracted stats and fixtures as one CSV per team slug and kind; returns
-    the rows written per (slug, kind)."""
+    """Write extracted stats and fixtures as one CSV per team slug and kind, in a new folder;
+    returns the rows written per (slug, kind)."""
     _, stats, fixtures = pages.team_page_rows(_pages(spark, folder))
-    root = output_root(spark, folder, "team_files")
+    root = output_root(spark, folder, "team_files", new_run_id())
     sinks.write_per_team_files(stats, "standard_stats", root)
     sinks.write_per_team_files(fixtures, "scores_fixtures", root)
     return pages.per_team_file_counts(stats, fixtures)
@@ -470,7 +470,6 @@ def refresh_from_csv_tree(spark: SparkSession, csv_root: str, warehouse_folder:
     """The whole refresh over scraped CSV files below ``csv_root`` (and, if given, the
     stored pages of ``pages_folder``) into the warehouse stored in ``warehouse_folder``.
     Files without a column that every line needs are left out and listed in the quarantine."""
-    from touchline.sources import csv_tree
     from touchline.sources.tables import SITE_PAGES_SCHEMA
     left_out = (csv_tree.files_missing_columns(spark, csv_root, ["date", "opponent"], "*fixtures*.csv")
                 .unionByName(csv_tree.files_missing_columns(spark, csv_root, ["player"], "*stats*.csv")))
@@ -482,6 +481,18 @@ def refresh_from_csv_tree(spark: SparkSession, csv_root: str, warehouse_folder:
                    output_root(spark, csv_root, "refresh"), left_out)
 
 
+def players_from_csv_tree(spark: SparkSession, csv_root: str, root: str, file_glob: str = "*stats*.csv",
+                          tags: csv_tree.Tags | None = None) -> DataFrame:
+    """Build the combined player table from squad files below ``csv_root`` whose headers differ. Files that name no players
+    are left out whole and listed in ``<root>/left_out`` with the missing column; the table is written to ``<root>/players``."""
+    left_out, players = f"{root}/left_out", f"{root}/players"
+    sinks.write_parquet(csv_tree.files_missing_columns(spark, csv_root, ["player"], file_glob, tags=tags), left_out)
+    files = spark.read.parquet(left_out).drop("missing")
+    raw = csv_tree.read_squad_csv_tree(spark, csv_root, file_glob=file_glob, tags=tags).join(files, files.columns, "left_anti")
+    sinks.write_parquet(cleaning.gold_player_stats(raw), players)
+    return spark.read.parquet(players)
+
+
 # ------------------------------------------------------------------ added reports
 
 def home_away_table(spark: SparkSession, folder: str) -> DataFrame:

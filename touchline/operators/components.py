@@ -4,7 +4,8 @@ Large-star and small-star steps alternate. In the first every node ties its larg
 neighbours to the smallest node it knows, in the second its smaller ones. Chains shrink
 by half or more per round, so the rounds grow with the logarithm of the longest path, not
 with its length. Each step is a keyed minimum (combined before the shuffle) and a join that
-adaptive execution can split, so a huge component is never gathered in one task. The links
+adaptive execution can split, so a huge component is never gathered in one task. For that the minimum is
+shuffled on its own: Spark doesn't split a join whose one side is an aggregate on the same key. The links
 are checkpointed to the cluster's checkpoint folder every round: plans stay short, and
 a lost executor's work is re-read, not recomputed from the first round.
 """
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 def _with_least(links: DataFrame) -> DataFrame:
     """``links`` with ``least``, the smallest ``dst`` of each ``src``."""
-    return links.join(links.groupBy("src").agg(F.min("dst").alias("least")), "src")
+    least = links.groupBy("src").agg(F.min("dst").alias("least")).hint("rebalance")
+    return links.join(least, "src")
 
 
 def _mark(links: DataFrame):

@@ -36,8 +36,9 @@ def strength_ratings(fixtures: DataFrame, team_results: DataFrame, tolerance: fl
     solution. Ratings of a season average 100."""
     matches = counted_matches(fixtures, team_results)
     sides = matches.select("season_id", F.inline(F.array(
-        F.struct(F.col("home_team_id").alias("team_id"), F.col("away_team_id").alias("other"), F.col("margin"), F.col("home")),
-        F.struct(F.col("away_team_id"), F.col("home_team_id"), -F.col("margin"), -F.col("home"))))).checkpoint()
+        *[F.struct(F.col(team).alias("team_id"), F.col(other).alias("other"), (sign * F.col("margin")).alias("margin"),
+                   (sign * F.col("home")).alias("home"))
+          for team, other, sign in (("home_team_id", "away_team_id", 1), ("away_team_id", "home_team_id", -1))]))).checkpoint()
     meetings = sides.groupBy(*KEY, "other").agg(F.count("*").alias("times")).checkpoint()
     # ``x`` solves the system, ``r`` is what it still misses, ``p`` the direction of the next step. At first x is 0.
     state = sides.groupBy(*KEY).agg(F.count("*").alias("matches"), F.sum("home").alias("home"), F.sum("margin").alias("r")).select(

@@ -60,15 +60,26 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def write_per_team_files(rows: DataFrame, kind: str, root: str,
                          order: Sequence[str] = ("page_id", "row_idx")) -> None:
-    """One CSV file with header per team slug for one kind, rows in page order.
+    """One CSV file with header per team slug, ``<root>/<slug>_<kind>.csv``, rows in page order, and all teams' rows in the
+    folder ``<root>/all_teams_<kind>.csv``. ``root`` is a new folder, or holds files of other kinds.
 
-    Rows are hash-partitioned by slug so each slug's rows sit in exactly one task,
-    which writes them, sorted, to ``<root>/<kind>/slug=<slug>/``. One file per team
+    Rows are hash-partitioned by slug so each slug's rows sit in exactly one task. One file per team
     is the point of this output; a slug's rows come from that team's stored pages,
-    so one task holds at most a few pages' tables, never a share of the data."""
+    so one task holds at most a few pages' tables, never a share of the data. Spark names the files it writes itself, so the
+    finished ones are renamed through the file system's own interface, which works on any store that Spark writes to."""
+    root = root.rstrip("/")
+    parts = f"{root}/_parts/{kind}"
     with_slug = rows.withColumn("slug", slugify("team_name"))
-    (with_slug.repartition("slug").sortWithinPartitions("slug", *order)
-     .write.mode("overwrite").partitionBy("slug")
-     .option("header", True).option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(f"{root.rstrip('/')}/{kind}"))
+    write_csv_folders(with_slug, parts, ["slug"], [F.col(c) for c in order])
+    export_csv(rows, f"{root}/all_teams_{kind}.csv", single_file=False)
+    jvm, conf = rows.sparkSession._jvm, rows.sparkSession._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    files = path(parts).getFileSystem(conf)
+    found = files.listFiles(path(parts), True)
+    while found.hasNext():
+        part = found.next().getPath()
+        folder = part.getParent().getName()
+        if folder.startswith("slug=") and part.getName().endswith(".csv"):
+            name = f"{root}/{folder.removeprefix('slug=')}_{kind}.csv"
+            if not files.rename(part, path(name)):
+                raise FileExistsError(name)
