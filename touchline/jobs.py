@@ -12,10 +12,11 @@ from collections.abc import Sequence
 import hashlib
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.functions.text import season_of_path
 from touchline.plans import (cleaning, dashboards, features, history, identity, pages, prediction, ratings, raw_reports, reports,
                              warehouse)
 from touchline.plans import refresh as refresh_plans
@@ -32,6 +33,14 @@ def output_root(spark: SparkSession, folder: str, *parts: str) -> str:
     tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return work_path(spark, "out", tag, *parts)
 
+
+def _kept(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``df`` written to a new folder below ``<name>`` and read back, so what a job returns is what it left on disk."""
+    path = output_root(df.sparkSession, folder, name, new_run_id())
+    sinks.write_parquet(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # ------------------------------------------------------------------ reports
 
 
@@ -167,8 +176,18 @@ def _raw_squads(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "squad_rows"), ["source_file", "line_no"])
 
 
+def _silver(raw: DataFrame, silver: DataFrame, folder: str, kind: str) -> DataFrame:
+    """Keep a cleaned tier by season, sorted by team, and beside it the lines that each file lost."""
+    tier = silver.withColumn("in_season", F.coalesce(season_of_path("source_file"), F.lit("none")))
+    kept = _kept(tier.repartition("in_season", "team").sortWithinPartitions("in_season", "team"), folder, f"silver/{kind}", ["in_season"])
+    _kept(cleaning.dropped_lines_per_file(raw, kept), folder, f"silver/{kind}_dropped")
+    return kept.drop("in_season")
+
+
 def silver_fixtures(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.silver_fixtures(_raw_fixtures(spark, folder))
+    """Clean each fixtures file, keep the cleaned tier and count the lines dropped per file."""
+    raw = _raw_fixtures(spark, folder)
+    return _silver(raw, cleaning.silver_fixtures(raw), folder, "fixtures")
 
 
 def silver_fixtures_legacy(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,15 +195,29 @@ def silver_fixtures_legacy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_player_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.silver_player_stats(_raw_squads(spark, folder))
+    """Clean each squad file, keep the cleaned tier and count the lines dropped per file."""
+    raw = _raw_squads(spark, folder)
+    return _silver(raw, cleaning.silver_player_stats(raw), folder, "standard_stats")
+
+
+def _gold(raw: DataFrame, gold: DataFrame, is_data: Column, folder: str, kind: str) -> DataFrame:
+    """Keep a combined tier, and beside it how many lines it had and lost as duplicates."""
+    kept = _kept(gold, folder, f"gold/{kind}")
+    lines = raw.agg(F.count_if(is_data).alias("lines"))
+    _kept(lines.withColumn("removed", F.col("lines") - kept.count()), folder, f"gold/{kind}_removed")
+    return kept
 
 
 def gold_fixtures(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.gold_fixtures(_raw_fixtures(spark, folder))
+    """Combine all fixtures files, keep the combined tier and count the duplicates removed."""
+    raw = _raw_fixtures(spark, folder)
+    return _gold(raw, cleaning.gold_fixtures(raw), cleaning.is_fixture_data_line(), folder, "fixtures")
 
 
 def gold_player_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.gold_player_stats(_raw_squads(spark, folder))
+    """Combine all squad files, keep the combined tier and count the duplicates removed."""
+    raw = _raw_squads(spark, folder)
+    return _gold(raw, cleaning.gold_player_stats(raw), cleaning.is_squad_data_line(), folder, "standard_stats")
 
 
 def clean_generic(spark: SparkSession, folder: str, table: str = "team_results") -> DataFrame:
@@ -192,7 +225,12 @@ def clean_generic(spark: SparkSession, folder: str, table: str = "team_results")
 
 
 def isolate_bad_files(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.isolate_bad_files(_raw_fixtures(spark, folder))
+    """Files that can't be loaded; their lines go to a quarantine table and all other lines to a loadable one."""
+    raw = _raw_fixtures(spark, folder)
+    bad = _kept(cleaning.isolate_bad_files(raw), folder, "bad_files")
+    for name, how in (("quarantine", "left_semi"), ("loadable", "left_anti")):
+        _kept(raw.join(bad.select(*cleaning.FILE_KEY), cleaning.FILE_KEY, how).select(*raw.columns), folder, name)
+    return bad
 
 
 def route_by_filename(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,18 +259,21 @@ def _gold_squad(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_competitions_seasons(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    return warehouse.load_competitions_seasons(_gold_fix(spark, folder), w.competitions, w.seasons)
+    merged = warehouse.load_competitions_seasons(_gold_fix(spark, folder), w.competitions, w.seasons)
+    return _kept(merged, folder, "loads/competitions_seasons")
 
 
 def load_teams(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    return warehouse.load_teams(_gold_fix(spark, folder), _gold_squad(spark, folder), w.teams,
+    merged = warehouse.load_teams(_gold_fix(spark, folder), _gold_squad(spark, folder), w.teams,
                                 w.competitions, w.seasons)
+    return _kept(merged, folder, "loads/teams")
 
 
 def load_players(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    return warehouse.load_players(_gold_squad(spark, folder), w.players, w.teams, w.seasons)
+    merged = warehouse.load_players(_gold_squad(spark, folder), w.players, w.teams, w.seasons)
+    return _kept(merged, folder, "loads/players")
 
 
 def resolve_player_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,19 +283,22 @@ def resolve_player_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_player_stats(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    return warehouse.load_player_stats(_gold_squad(spark, folder), w.players, w.player_stats,
+    merged = warehouse.load_player_stats(_gold_squad(spark, folder), w.players, w.player_stats,
                                        w.teams, w.seasons)
+    return _kept(merged, folder, "loads/player_stats")
 
 
 def load_matches(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    return warehouse.load_matches(_gold_fix(spark, folder), w.fixtures, w.teams, w.competitions,
+    merged = warehouse.load_matches(_gold_fix(spark, folder), w.fixtures, w.teams, w.competitions,
                                   w.seasons)
+    return _kept(merged, folder, "loads/matches")
 
 
 def load_results(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    return warehouse.load_results(_gold_fix(spark, folder), w.fixtures, w.team_results, w.teams)
+    merged = warehouse.load_results(_gold_fix(spark, folder), w.fixtures, w.team_results, w.teams)
+    return _kept(merged, folder, "loads/results")
 
 
 def results_changed_since_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,12 +346,19 @@ def extract_html_tables(spark: SparkSession, folder: str) -> DataFrame:
     return pages.extract_html_tables(_pages(spark, folder))
 
 
+def _team_files(rows: DataFrame, folder: str, kind: str) -> DataFrame:
+    """Write extracted rows as a CSV file per team and one table of all teams, and return them."""
+    kept = _kept(rows, folder, f"pages/{kind}")
+    sinks.write_per_team_files(kept, kind, output_root(rows.sparkSession, folder, "team_files", new_run_id()))
+    return kept
+
+
 def extract_squad_stats_from_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.team_page_rows(_pages(spark, folder))[1]
+    return _team_files(pages.team_page_rows(_pages(spark, folder))[1], folder, "standard_stats")
 
 
 def extract_fixtures_from_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.team_page_rows(_pages(spark, folder))[2]
+    return _team_files(pages.team_page_rows(_pages(spark, folder))[2], folder, "scores_fixtures")
 
 
 def team_page_coverage(spark: SparkSession, folder: str) -> DataFrame:
