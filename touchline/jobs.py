@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions.text import season_of_path
-from touchline.plans import (cleaning, dashboards, features, history, identity, pages, prediction, ratings, raw_reports, reports,
+from touchline.plans import (cleaning, dashboards, features, forecast, history, identity, pages, prediction, ratings, raw_reports, reports,
                              warehouse)
 from touchline.plans import refresh as refresh_plans
 from touchline.session import new_run_id, work_path
@@ -442,6 +442,11 @@ def predict_match_outcomes(spark: SparkSession, folder: str) -> DataFrame:
                                              read_table(spark, folder, "competitions"))
 
 
+def forecast_season_finish(spark: SparkSession, folder: str) -> DataFrame:
+    """Final points and title chance of every league team, as foreseen at the turn of the year."""
+    return forecast.forecast_season_finish(_gold_fix(spark, folder), read_table(spark, folder, "competitions"))
+
+
 def pre_match_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.pre_match_features(_gold_fix(spark, folder))
 
