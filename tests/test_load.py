@@ -1,6 +1,7 @@
 """Warehouse loads: rerun idempotence, invariants, raw-scrape reports against SQL."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from touchline import jobs
 from touchline.plans import cleaning, raw_reports, warehouse
 from touchline.plans.matches import batch_matches
 from touchline.sources.tables import FIXTURE_ROWS_SCHEMA, FIXTURES_SCHEMA, TEAM_RESULTS_SCHEMA, Warehouse
-from touchline.store import WarehouseStore
+from touchline.store import RELATIONS, WarehouseStore
 
 RAW = {
     "league_table_from_raw": raw_reports.LEAGUE_TABLE_FROM_RAW_SQL,
@@ -105,7 +106,7 @@ def test_second_load_adds_nothing(spark, folder, tmp_path):
     again = F.col("scraped_at") + F.expr("INTERVAL 1 SECOND")  # the same lines, scraped again
     assert store.load(raw_f.withColumn("scraped_at", again), raw_s.withColumn("scraped_at", again)) == 2
     w2 = store.current()
-    for name in warehouse.WAREHOUSE_KEYS:
+    for name in RELATIONS:
         a = sorted(map(tuple, getattr(w1, name).collect()), key=repr)
         b = sorted(map(tuple, getattr(w2, name).collect()), key=repr)
         assert a == b, name
@@ -177,14 +178,14 @@ def test_swapped_sides_add_no_match(spark, data_root, tmp_path):
 def test_load_counts(spark, data_root, tmp_path):
     folder, root = str(data_root / "sf0.001"), str(tmp_path / "w")
     first = {r.relation: r for r in jobs.warehouse_load(spark, folder, root).collect()}
-    assert set(first) == set(warehouse.WAREHOUSE_KEYS)
+    assert set(first) == set(RELATIONS)
     assert first["team_results"].inserted == 2 * first["fixtures"].inserted > 0
     second = {r.relation: r for r in jobs.warehouse_load(spark, folder, root).collect()}
     assert all(r.inserted == 0 and r.stored == first[name].total for name, r in second.items())
 
 
 def relations(w):
-    return {name: sorted(map(tuple, getattr(w, name).collect()), key=repr) for name in warehouse.WAREHOUSE_KEYS}
+    return {name: sorted(map(tuple, getattr(w, name).collect()), key=repr) for name in RELATIONS}
 
 
 def test_stopped_load_goes_on_without_repeating_a_file(spark, data_root, tmp_path, monkeypatch):
@@ -218,6 +219,35 @@ def test_stopped_load_goes_on_without_repeating_a_file(spark, data_root, tmp_pat
     assert relations(store.current()) == relations(whole.current())
 
 
+def test_ids_that_meet_are_made_anew(spark, data_root, tmp_path, monkeypatch):
+    folder = str(data_root / "sf0.001")
+    latest = F.col("source_file").contains("2024-2025")
+    raw_f, raw_s = jobs._raw_fixtures(spark, folder).where(latest), jobs._raw_squads(spark, folder).where(latest)
+
+    def content(w):
+        """All relations by names, as the ids differ."""
+        named = warehouse.players_named(w.players, w.teams, w.seasons).join(w.player_stats, "player_id", "left")
+        results = warehouse.results_named(w.team_results, w.fixtures, w.teams)
+        return [sorted(map(tuple, df.drop("player_id", "team_id", "season_id", "match_id", "opponent_id").collect()), key=repr)
+                for df in (named, results)]
+
+    plain = content(SimpleNamespace(**warehouse.merge_warehouse(
+        cleaning.gold_fixtures_full(raw_f).checkpoint(), cleaning.gold_player_stats_full(raw_s).checkpoint(), Warehouse(spark, folder))))
+    # Ids of 12 bits only, above the stored ones, so that some of the new rows' ids meet.
+    monkeypatch.setattr(warehouse, "_POSITIVE", 0xFFF << 40)
+    merges, merge = [], warehouse.merge_warehouse
+    monkeypatch.setattr(warehouse, "merge_warehouse", lambda *args: (merges.append(args[3]), merge(*args))[1])
+    store = WarehouseStore(spark, str(tmp_path / "met"), Warehouse(spark, folder))
+    store.load(raw_f, raw_s)
+    assert len(merges) > 1 and merges[-1]
+    assert content(store.current()) == plain
+    # A second load of the same lines, scraped anew, keeps every id.
+    before = relations(store.current())
+    later = F.col("scraped_at") + F.expr("INTERVAL 1 YEAR")
+    assert store.load(raw_f.withColumn("scraped_at", later), raw_s.withColumn("scraped_at", later)) == 2
+    assert relations(store.current()) == before
+
+
 def test_a_load_writes_only_the_seasons_it_touches(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.001")
     raw_f, raw_s = jobs._raw_fixtures(spark, folder), jobs._raw_squads(spark, folder)

@@ -21,7 +21,7 @@ from touchline.plans import (cleaning, dashboards, features, forecast, history,
                              warehouse)
 from touchline.plans import refresh as refresh_plans
 from touchline.session import new_run_id, work_path
-from touchline.store import KINDS, WarehouseStore
+from touchline.store import KINDS, RELATIONS, WarehouseStore
 from touchline.sources import csv_tree, sinks
 from touchline.streaming import ingest
 from touchline.sources.tables import FIXTURE_ROWS_SCHEMA, SQUAD_ROWS_SCHEMA, Warehouse, read_table, spread
@@ -464,7 +464,7 @@ def warehouse_load(spark: SparkSession, folder: str, root: str | None = None) ->
     store.load(_raw_fixtures(spark, folder), _raw_squads(spark, folder))
     after = store.current()
     counts = [getattr(w, name).select(F.lit(name).alias("relation"), F.lit(new).alias("new"))
-              for name in warehouse.WAREHOUSE_KEYS for w, new in ((before, False), (after, True))]
+              for name in RELATIONS for w, new in ((before, False), (after, True))]
     stored, total = (F.count_if(c).cast("long") for c in (~F.col("new"), F.col("new")))
     return (reduce(DataFrame.unionByName, counts).groupBy("relation")
             .agg(stored.alias("stored"), (total - stored).alias("inserted"), total.alias("total")))
@@ -501,7 +501,7 @@ def refresh(spark: SparkSession, raw_fixtures: DataFrame, raw_squads: DataFrame,
     version = store.load(fx_bronze, sq_bronze, leave_bad_files=True)
     for kind in KINDS:
         written[f"gold/{kind}"] = f"{root}/warehouse/combined/{kind}/v={version}"
-    written.update({f"warehouse/{name}": f"{root}/warehouse/{name}/v={version}" for name in warehouse.WAREHOUSE_KEYS})
+    written.update({f"warehouse/{name}": f"{root}/warehouse/{name}/v={version}" for name in RELATIONS})
     table = reports.league_table(store.current().team_results, store.current().teams)
     written["exports/league_table_csv"] = sinks.export_csv(table, f"{root}/exports/league_table_csv")
     parts = []

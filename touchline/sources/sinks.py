@@ -25,9 +25,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     w.parquet(path)
 
 
+def repeated(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that several rows hold, with the ``count`` of these rows."""
+    return df.groupBy(*keys).count().where(F.col("count") > 1)
+
+
 def assert_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
-    """Fail when a key appears twice (e.g. a hashed surrogate id collides)."""
-    dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
+    """Fail when a key appears twice."""
+    dup = repeated(df, keys).limit(1).collect()
     if dup:
         raise ValueError(f"{what}: duplicate key {dict(dup[0].asDict())}")
 
