@@ -166,3 +166,14 @@ def test_team_files_are_named_for_their_team(spark, tmp_path):
     assert [int(r["row_idx"]) for r in files["Ørsta__Co_standard_stats.csv"]] == [0, 1]
     together = spark.read.option("header", True).csv(str(tmp_path / "all_teams_standard_stats.csv"))
     assert together.count() == stats.count() == 6
+
+
+def test_pages_of_a_batch_become_text_one_at_a_time():
+    import tracemalloc
+    import pyarrow as pa
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(100)), "html": ["<p>" + "x" * 200_000] * 100})
+    tracemalloc.start()
+    assert sum(b.num_rows for b in html_tables._rows_batches([batch], html_tables.TABLE_ROWS_SCHEMA, (), html_tables.table_rows)) == 0
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000
