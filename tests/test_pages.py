@@ -168,6 +168,17 @@ def test_team_files_are_named_for_their_team(spark, tmp_path):
     assert together.count() == stats.count() == 6
 
 
+def test_team_files_are_written_from_rows_extracted_once(spark, tmp_path, monkeypatch):
+    from touchline import jobs
+    from touchline.sources import sinks
+    site(spark).write.parquet(str(tmp_path / "site_pages.parquet"))
+    sources, write = [], sinks.write_per_team_files
+    monkeypatch.setattr(sinks, "write_per_team_files", lambda rows, *args: (sources.extend(rows.inputFiles()), write(rows, *args)))
+    counts = {(r.slug, r.kind): r.rows for r in jobs.write_per_team_files(spark, str(tmp_path)).collect()}
+    assert counts[("Beta_Town", "standard_stats")] == 4
+    assert sources and all("/pages/" in f for f in sources)
+
+
 def test_pages_of_a_batch_become_text_one_at_a_time():
     import tracemalloc
     import pyarrow as pa
