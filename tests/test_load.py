@@ -279,3 +279,29 @@ def test_one_result_per_date_and_names(spark):
     got = {(r.team, r.opponent): (r.goals_for, r.goals_against, r.changed)
            for r in warehouse.load_results(cleaning.gold_fixtures_full(raw), *none).collect()}
     assert got == {("Zeta", "Alpha"): (3, 1, True), ("Alpha", "Zeta"): (1, 3, True), ("Same", "Same"): (2, 0, True)}
+
+
+def written_plans(monkeypatch, load):
+    """The plan and input files of each dataset written during ``load``, by the path below the store."""
+    from touchline.sources import sinks
+    plans, write = {}, sinks.write_parquet
+
+    def noted(df, path, *args):
+        plans[path.split("/store/")[-1]] = (df._jdf.queryExecution().optimizedPlan().toString(), df.inputFiles())
+        write(df, path, *args)
+
+    monkeypatch.setattr(sinks, "write_parquet", noted)
+    load()
+    monkeypatch.undo()
+    return plans
+
+
+def test_a_load_merges_shared_rows_once_and_moves_no_lines_to_clean_them(spark, data_root, tmp_path, monkeypatch):
+    folder = str(data_root / "sf0.001")
+    store = WarehouseStore(spark, str(tmp_path / "store"), Warehouse(spark, folder))
+    plans = written_plans(monkeypatch, lambda: store.load(jobs._raw_fixtures(spark, folder), jobs._raw_squads(spark, folder)))
+    for name in ("players", "player_stats", "fixtures", "team_results"):
+        _, files = plans[f"{name}/v=1"]
+        assert files and not any("/combined/" in f for f in files)
+    landed = [plan for path, (plan, _) in plans.items() if path.startswith("landed/")]
+    assert len(landed) == 2 and not any("Join" in plan or "Window" in plan for plan in landed)
