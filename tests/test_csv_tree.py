@@ -127,3 +127,17 @@ def test_refresh_from_csv_tree(spark, tmp_path, data_root):
     assert out["bronze/fixtures"] == 2
     assert out["bronze/standard_stats"] == 1 and out["quarantine/files"] == 1
     assert out["warehouse/team_results"] >= 4
+
+
+def test_player_table_opens_the_files_once(spark, tmp_path, monkeypatch):
+    from touchline import jobs
+    root = tmp_path / "raw"
+    # Invented squad files; the second one names no players.
+    write(f"{root}/2019-2020/Leeds/a_stats.csv", ["name", "team", "gls"], [["Ann", "Leeds", "3"], ["Bo", "Leeds", "1"]])
+    write(f"{root}/2019-2020/Aston/b_stats.csv", ["team", "gls"], [["Aston", "2"]])
+    scans, width = [], csv_tree._width
+    monkeypatch.setattr(csv_tree, "_width", lambda *args: (scans.append(args), width(*args))[1])
+    players = jobs.players_from_csv_tree(spark, str(root), str(tmp_path / "tables"))
+    assert sorted(tuple(r) for r in players.select("player", "team", "gls").collect()) == [("Ann", "Leeds", 3.0), ("Bo", "Leeds", 1.0)]
+    assert [r.missing for r in spark.read.parquet(str(tmp_path / "tables/left_out")).collect()] == [["player"]]
+    assert len(scans) == 1
