@@ -188,3 +188,13 @@ def test_pages_of_a_batch_become_text_one_at_a_time():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 5_000_000
+
+
+def test_many_small_team_files_are_written_by_many_tasks(spark, tmp_path):
+    from touchline.sources import sinks
+    rows = spark.range(60).select(F.concat(F.lit("t"), "id").alias("slug"), "id")
+    sinks.write_csv_folders(rows, str(tmp_path / "files"), ["slug"], [F.col("id")])
+    files = [p.name for p in (tmp_path / "files").glob("slug=*/*") if p.name.startswith("part-")]
+    assert len(files) == 60
+    assert len({name.split("-")[1] for name in files}) > 8
+    assert not list((tmp_path / "files").glob("slug=*/.*.crc"))
