@@ -70,19 +70,15 @@ class ScrapeHistory:
 
     def _load(self, raw: DataFrame, first: str, passes: list[str], before: int) -> int:
         """Load some months in one pass and return how many views the table holds then."""
-        typed = cleaning.typed_fixture_lines(raw)
+        typed = cleaning.typed_fixture_lines(raw).select(*cleaning.GOLD_FIXTURE_COLUMNS, "line_no")
         best = keep_first(with_month(typed), [*VIEW, "load_month"], latest_scrape_order())
-        rows = best.withColumn("_new", F.lit(True))
-        if passes:
-            held = keep_first(self._changes(passes), VIEW, [F.desc("load_month")])
-            rows = rows.unionByName(held.select(*best.columns).withColumn("_new", F.lit(False)))
+        sinks.write_parquet(best.drop("line_no"), f"{self.root}/changes/{first}")
+        # What a month inserts or corrects shows in the scores alone: only these are compared over the months.
+        scores = self._changes([*passes, first]).select(*VIEW, "load_month", "gf", "ga")
         earlier = F.lag(F.struct("gf", "ga")).over(Window.partitionBy(*VIEW).orderBy("load_month"))
-        changes = rows.withColumn("_earlier", earlier).where("_new").select(
-            *best.columns, F.col("_earlier").isNull().alias("inserted"),
-            (F.col("_earlier").isNotNull() & (F.col("_earlier") != F.struct("gf", "ga"))).alias("corrected"))
-        sinks.write_parquet(changes, f"{self.root}/changes/{first}")
-        counts = self._changes([first]).groupBy("load_month").agg(
-            F.count_if("inserted").alias("inserted"), F.count_if("corrected").alias("corrected"))
+        counts = scores.withColumn("_earlier", earlier).where(F.col("load_month") >= first).groupBy("load_month").agg(
+            F.count_if(F.col("_earlier").isNull()).alias("inserted"),
+            F.count_if(F.col("_earlier") != F.struct("gf", "ga")).alias("corrected"))
         lines = raw.groupBy("load_month").agg(F.count("*").alias("lines"))
         # One row a month: the running total needs no more than one task.
         so_far = F.sum(F.coalesce("inserted", F.lit(0))).over(Window.orderBy("load_month")) + before
