@@ -147,3 +147,13 @@ def test_components_split_a_hot_node(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     found = {r.node: r.component for r in components.connected_components(None, edges).collect()}
     assert all(found[b] == found[a] == a for a, b in links)
+
+
+def test_spellings_are_taken_apart_once_per_distinct_value(spark):
+    same = (F.col("id") % 1).cast("string")
+    raw = spark.range(5).select(F.concat(F.lit("raw/2020-2021/A_B/"), same).alias("source_file"), F.concat(F.lit("A B "), same).alias("team_name"),
+                                F.concat(F.lit("/en/squads/0123abcd/"), same).alias("team_url"))
+    edges = identity.spelling_edges(raw)
+    assert {tuple(r) for r in edges.collect()} == {("A B", "0123abcd"), ("A B 0", "0123abcd")}
+    plan = edges._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [source_file#") == 2  # below the folder's and the name's spelling alike

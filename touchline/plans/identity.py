@@ -19,7 +19,9 @@ _SPELLING, _CLUB = "s:", "c:"
 
 
 def spelling_edges(raw_rows: DataFrame) -> DataFrame:
-    """(spelling, club_id) pairs a raw row asserts: its folder and its team_name."""
+    """(spelling, club_id) pairs a raw row asserts: its folder and its team_name. A file repeats these values on every line, so
+    they are taken apart once for each distinct row."""
+    raw_rows = raw_rows.select("source_file", "team_name", "team_url").distinct()
     club = club_id_of_url("team_url")
     folder = raw_rows.select(folder_team("source_file").alias("spelling"), club.alias("club_id"))
     named = raw_rows.select(trim_to_null("team_name").alias("spelling"), club.alias("club_id"))
@@ -30,8 +32,8 @@ def unify_team_spellings(raw_fixtures: DataFrame, raw_squads: DataFrame) -> Data
     """One row per spelling: the smallest club id of its component (NULL if none) and
     the number of spellings in the component."""
     cols = ["source_file", "team_name", "team_url"]
-    pairs = spelling_edges(raw_fixtures.select(*cols).unionByName(raw_squads.select(*cols)))
-    opponents = (raw_fixtures.select(clean_opponent("opponent").alias("spelling"))
+    pairs = spelling_edges(raw_fixtures.select(*cols).unionByName(raw_squads.select(*cols))).checkpoint()
+    opponents = (raw_fixtures.select("opponent").distinct().select(clean_opponent("opponent").alias("spelling"))
                  .where(F.col("spelling").isNotNull() & (F.col("spelling") != "")))
     spellings = pairs.select("spelling").unionByName(opponents).distinct()
     edges = pairs.where(F.col("club_id").isNotNull()).select(
