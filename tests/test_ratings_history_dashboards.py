@@ -95,3 +95,17 @@ def test_dashboards_equal_single_reports(spark, folder, tmp_path):
                     lines = list(csv.DictReader(files[0].open(encoding="utf-8")))
                     assert sorted((x["team"], int(x[value])) for x in lines) == sorted((t, v) for t, _, v in want)
     assert {p.name for p in tmp_path.iterdir()} == {*dashboards.VALUES, "nationality_distribution", "avg_goals_per_match"}
+
+
+def test_meetings_take_one_row_per_club(spark):
+    sides = spark.createDataFrame([(1, 10, 20), (1, 20, 10), (1, 10, 20), (1, 20, 10), (1, 10, 30), (1, 30, 10)],
+                                  "season_id long, team_id long, other long")
+    met = {r.other: sorted(zip(r.team_ids, r.times)) for r in ratings.opponents_met(sides).collect()}
+    assert met == {10: [(20, 2), (30, 1)], 20: [(10, 2)], 30: [(10, 1)]}
+    assert ratings.opponents_met(sides).count() == 3
+
+
+def test_history_keeps_only_the_combined_columns(spark, folder, tmp_path):
+    history.ScrapeHistory(spark, str(tmp_path)).replay(read_table(spark, folder, "fixture_rows"))
+    changes = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "changes"))
+    assert set(changes.columns) == {*cleaning.GOLD_FIXTURE_COLUMNS, "load_month"}

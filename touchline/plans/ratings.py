@@ -31,6 +31,14 @@ def _of_season(values: dict[int, float]) -> Column:
     return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("season_id")]
 
 
+def opponents_met(sides: DataFrame) -> DataFrame:
+    """One row per season and club ``other`` with the clubs it met, ``team_ids``, and how many ``times``. Every step of the solution
+    shuffles the meetings; as lists they take a fraction of the bytes of one row each."""
+    return (sides.groupBy(*KEY, "other").agg(F.count("*").cast("int").alias("times"))
+            .groupBy("season_id", "other").agg(F.collect_list(F.struct("team_id", "times")).alias("met"))
+            .select("season_id", "other", F.col("met.team_id").alias("team_ids"), F.col("met.times").alias("times")))
+
+
 def strength_ratings(fixtures: DataFrame, team_results: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """``season_id, team_id, matches, rating`` of every club with a counted match, within ``tolerance`` of the exact
     solution. Ratings of a season average 100."""
@@ -39,7 +47,7 @@ def strength_ratings(fixtures: DataFrame, team_results: DataFrame, tolerance: fl
         *[F.struct(F.col(team).alias("team_id"), F.col(other).alias("other"), (sign * F.col("margin")).alias("margin"),
                    (sign * F.col("home")).alias("home"))
           for team, other, sign in (("home_team_id", "away_team_id", 1), ("away_team_id", "home_team_id", -1))]))).checkpoint()
-    meetings = sides.groupBy(*KEY, "other").agg(F.count("*").alias("times")).checkpoint()
+    meetings = opponents_met(sides).checkpoint()
     # ``x`` solves the system, ``r`` is what it still misses, ``p`` the direction of the next step. At first x is 0.
     state = sides.groupBy(*KEY).agg(F.count("*").alias("matches"), F.sum("home").alias("home"), F.sum("margin").alias("r")).select(
         "*", (F.col("matches") + 1.0).alias("scale"), F.lit(0.0).alias("x"), (F.col("r") / (F.col("matches") + 1)).alias("p")).checkpoint()
@@ -48,6 +56,7 @@ def strength_ratings(fixtures: DataFrame, team_results: DataFrame, tolerance: fl
         advantage[row.season_id] = {"n": max(row.n, 1.0), "r": row.r, "x": 0.0, "p": row.r / max(row.n, 1.0)}
     while advantage:
         met = (meetings.join(state.select("season_id", F.col("team_id").alias("other"), F.col("p").alias("of_other")), ["season_id", "other"])
+               .select("season_id", "of_other", F.inline(F.arrays_zip(F.col("team_ids").alias("team_id"), F.col("times").alias("times"))))
                .groupBy(*KEY).agg(F.sum(F.col("times") * F.col("of_other")).alias("met")))
         state = state.join(met, KEY).withColumn("q", F.col("scale") * F.col("p") - F.col("met") + F.col("home") * _of_season(
             {s: a["p"] for s, a in advantage.items()})).drop("met").checkpoint()
