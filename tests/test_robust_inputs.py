@@ -49,3 +49,12 @@ def test_load_results_has_one_row_per_key(spark, data_root):
     folder = data_root / "odd" if (data_root / "odd").exists() else data_root / "sf0.001"
     got = jobs.load_results(spark, str(folder))
     assert got.groupBy("match_date", "team", "opponent").count().where(F.col("count") > 1).isEmpty()
+
+
+def test_tasks_get_no_more_rows_when_a_table_grows(spark):
+    from touchline.sources.tables import spread
+    rows = spark.range(0, 5_000, 1, spark.sparkContext.defaultParallelism)
+    spread_out = spread(rows, ["id"], 100)
+    assert spread_out.rdd.getNumPartitions() == 50
+    assert spread_out.count() == 5_000
+    assert spread(rows, ["id"], 5_000).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
