@@ -58,3 +58,20 @@ def test_tasks_get_no_more_rows_when_a_table_grows(spark):
     assert spread_out.rdd.getNumPartitions() == 50
     assert spread_out.count() == 5_000
     assert spread(rows, ["id"], 5_000).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_large_row_group_is_dealt_out(spark, tmp_path):
+    """The scan of one row group has a task for each piece of the file, but a single one reads all rows."""
+    from touchline.sources.tables import spread
+    n, setting = 4_000, "spark.sql.files.maxPartitionBytes"
+    spark.range(0, n, 1, 1).write.parquet(f"{tmp_path}/rows.parquet")
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "100")
+    try:
+        rows = spark.read.parquet(f"{tmp_path}/rows.parquet")
+        assert rows.rdd.getNumPartitions() >= 40
+        shares = spread(rows, ["id"], 100).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(r["count"] for r in shares) == n
+    assert max(r["count"] for r in shares) < 200
